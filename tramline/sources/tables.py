@@ -62,12 +62,19 @@ class Tables(Mapping):
     """
 
     def __init__(self, spark: SparkSession, root: str | None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None, verify: bool = True):
+                 frames: dict[str, DataFrame] | None = None, verify: bool = True,
+                 names: tuple[str, ...] | None = None):
         self.spark = spark
         self.root = root
         self.fmt = fmt
         self.verify = verify
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        # Tables that can be read from ``root``: by default the operational extract.
+        self.names = tuple(names) if names is not None else (OPERATIONAL_TABLES if root else ())
+
+    def has(self, name: str) -> bool:
+        """Whether the table is supplied or readable (registers may be absent)."""
+        return name in self._frames or name in self.names
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -100,12 +107,17 @@ class Tables(Mapping):
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, self.fmt, merged, self.verify)
+        return Tables(self.spark, self.root, self.fmt, merged, self.verify, self.names)
+
 
+def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", verify: bool = True,
+                names: tuple[str, ...] | None = None) -> Tables:
+    """IO entry point: a typed, lazily loaded view of the tables under ``root``.
 
-def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", verify: bool = True) -> Tables:
-    """IO entry point: a typed, lazily loaded view of the tables under ``root``."""
-    return Tables(spark, root, fmt, verify=verify)
+    ``names`` lists the tables present there (default: the twelve operational
+    tables); registers that are not listed count as absent.
+    """
+    return Tables(spark, root, fmt, verify=verify, names=names)
 
 
 def from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
