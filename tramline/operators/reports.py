@@ -233,6 +233,21 @@ def upcoming_trips_by_stop(db: Tables, as_of: datetime) -> DataFrame:
                     ((F.col("departure_time") - F.lit(now)) / F.lit(60.0)).alias("minutes_until_departure")))
 
 
+def upcoming_trips_for_stops(db: Tables, as_of: datetime, stop_ids: DataFrame | None = None) -> DataFrame:
+    """Departure boards for many stops at once (default: every stop id).
+
+    Today's active trips leaving each requested stop from the as-of time on,
+    ordered by departure within a stop. A stop id served by several vehicle
+    types shows each call once; stops without departures give no rows.
+    """
+    requested = (stop_ids if stop_ids is not None else db.stops).select("stop_id").distinct()
+    route = db.route.select("route_id", "route_name")
+    return (_todays_departures(db, as_of).join(requested, "stop_id", "left_semi").join(route, "route_id")
+            .select("stop_id", "route_name", "departure_time", F.col("trip_headsign").alias("headsign"),
+                    F.col("trip_status").alias("status"))
+            .orderBy("stop_id", "departure_time"))
+
+
 def fuel_consumption(db: Tables, as_of: datetime) -> DataFrame:
     """Per vehicle, refuels, fuel and cost totals and the last 30 days' figures.
 

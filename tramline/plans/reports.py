@@ -57,6 +57,17 @@ def fuel_consumption(spark: SparkSession, root: str, as_of: datetime = REPORTING
     return reports.fuel_consumption(load_tables(spark, root), as_of)
 
 
+def upcoming_trips_for_stops(spark: SparkSession, root: str, as_of: datetime = REPORTING_MOMENT) -> DataFrame:
+    """Departure boards for every stop id at once."""
+    return reports.upcoming_trips_for_stops(load_tables(spark, root), as_of)
+
+
+def guard_vehicle_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """For every vehicle, whether an active trip blocks deleting it."""
+    db = load_tables(spark, root)
+    return rules.guard_vehicle_deletes(db, db.vehicle)
+
+
 def expire_tickets(spark: SparkSession, root: str, as_of: datetime = REPORTING_MOMENT) -> DataFrame:
     """Tickets the expiry rule changes over the whole ticket table."""
     return rules.expired_ticket_changes(load_tables(spark, root).ticket, as_of)

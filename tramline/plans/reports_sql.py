@@ -104,6 +104,20 @@ FROM vehicle v LEFT JOIN fuel_log f ON f.vehicle_id = v.vehicle_id
 GROUP BY ALL
 """
 
+UPCOMING_TRIPS_FOR_STOPS = """
+SELECT st.stop_id, r.route_name, st.departure_time, t.trip_headsign AS headsign, t.status
+FROM stop_time st JOIN trip t USING (trip_id) JOIN route r ON r.route_id = t.route_id
+WHERE st.stop_id IN (SELECT stop_id FROM stops)
+  AND t.status IN ('SCHEDULED', 'IN_PROGRESS') AND t.trip_date = DATE '2024-02-15' AND st.departure_time >= 28800
+ORDER BY st.stop_id, st.departure_time
+"""
+
+GUARD_VEHICLE_DELETES = """
+SELECT v.vehicle_id, EXISTS (SELECT 1 FROM trip t WHERE t.vehicle_id = v.vehicle_id
+                             AND t.status IN ('SCHEDULED', 'IN_PROGRESS')) AS blocked
+FROM vehicle v
+"""
+
 EXPIRE_TICKETS = """
 SELECT ticket_id, status AS old_status, 'EXPIRED' AS new_status FROM ticket
 WHERE status = 'VALID' AND purchase_date < DATE '2024-02-14'
