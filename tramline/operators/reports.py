@@ -280,3 +280,74 @@ def fuel_consumption(db: Tables, as_of: datetime) -> DataFrame:
         F.when(has_logs, F.col("fuel_30")).otherwise(0).cast("decimal(18,2)").alias("fuel_l_last_30_days"),
         F.when(has_logs, F.col("cost_30")).otherwise(0).cast("decimal(20,2)").alias("cost_last_30_days"),
     )
+
+
+def _person_name(first: str = "first_name", last: str = "last_name") -> Column:
+    """First name, a space, last name (NULL if either part is NULL)."""
+    return F.concat(F.col(first), F.lit(" "), F.col(last))
+
+
+def staff_schedule(db: Tables) -> DataFrame:
+    """Driver and conductor rosters stacked (repeated roster rows kept).
+
+    Shift times come from the shift register, not the roster row; trip,
+    route and vehicle details are joined once after the two rosters are
+    stacked.
+    """
+    employee = db.employee.select("employee_id", "first_name", "last_name", "phone")
+    drivers = (db.driver_schedule.join(db.driver.select("driver_id", "employee_id"), "driver_id")
+               .select(F.lit("DRIVER").alias("role"), "schedule_date", "employee_id", "shift_id", "trip_id"))
+    conductors = (db.conductor_schedule.join(db.conductor.select("conductor_id", "employee_id"), "conductor_id")
+                  .select(F.lit("CONDUCTOR").alias("role"), "schedule_date", "employee_id", "shift_id", "trip_id"))
+    shift = db.shift.select("shift_id", "shift_name", F.col("start_time").alias("shift_from"),
+                            F.col("end_time").alias("shift_to"))
+    trips = db.trip.select("trip_id", "route_id", "vehicle_id")
+    return (drivers.unionByName(conductors)
+            .join(employee, "employee_id").join(shift, "shift_id").join(trips, "trip_id")
+            .join(db.route.select("route_id", "route_name"), "route_id")
+            .join(db.vehicle.select("vehicle_id", "registration_number"), "vehicle_id")
+            .select("role", "schedule_date", _person_name().alias("staff_name"), "phone", "shift_name",
+                    "shift_from", "shift_to", "trip_id", "route_name", "registration_number"))
+
+
+def passenger_complaints(db: Tables) -> DataFrame:
+    """Every passenger with their complaint count and latest complaint date
+    (0 and NULL without complaints). Complaints are counted per passenger
+    before the join, so the passenger register is joined once."""
+    per = (db.complaint.groupBy("passenger_id")
+           .agg(F.count("complaint_id").alias("total_complaints"), F.max("complaint_date").alias("last_complaint_date")))
+    return (db.passenger.join(per, "passenger_id", "left")
+            .select("passenger_id", _person_name().alias("passenger_name"),
+                    F.coalesce(F.col("total_complaints"), F.lit(0)).cast("long").alias("total_complaints"),
+                    "last_complaint_date"))
+
+
+def passenger_notifications(db: Tables) -> DataFrame:
+    """Stored notifications with the recipient's id and name."""
+    return (db.notification.join(db.passenger.select("passenger_id", "first_name", "last_name"), "passenger_id")
+            .select("passenger_id", _person_name().alias("passenger_name"), "notification_type", "message",
+                    "status", "sent_time"))
+
+
+def _active_pass(as_of: datetime) -> Column:
+    """ACTIVE and ending on or after the as-of date (a pass without an end date is not active)."""
+    return (F.col("status") == "ACTIVE") & (F.col("end_date") >= F.lit(as_of.date()))
+
+
+def passenger_active_passes(db: Tables, as_of: datetime) -> DataFrame:
+    """ACTIVE passes ending today or later, with holder, zone and days remaining."""
+    passes = db.subscription_pass.filter(_active_pass(as_of))
+    zone = db.zone.select("zone_id", "zone_name")
+    return (passes.join(db.passenger.select("passenger_id", "first_name", "last_name"), "passenger_id")
+            .join(zone, "zone_id", "left")
+            .select("pass_id", "passenger_id", _person_name().alias("passenger_name"), "pass_type", "zone_name",
+                    "start_date", "end_date",
+                    F.datediff(F.col("end_date"), F.lit(as_of.date())).alias("days_remaining"), "status", "price"))
+
+
+def has_active_pass(db: Tables, passengers: DataFrame, as_of: datetime) -> DataFrame:
+    """For each requested passenger: true if they hold an active pass, else false (never NULL)."""
+    holders = (db.subscription_pass.filter(_active_pass(as_of)).select("passenger_id").distinct()
+               .withColumn("_has", F.lit(True)))
+    return (passengers.select("passenger_id").join(holders, "passenger_id", "left")
+            .select("passenger_id", F.coalesce(F.col("_has"), F.lit(False)).alias("has_active_pass")))
