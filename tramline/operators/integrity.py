@@ -19,6 +19,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.frames import union_all
 from ..sources.schemas import TABLES, Link, Table
 from ..sources.tables import Tables
 
@@ -29,6 +30,9 @@ AUDIT_KINDS = (COLUMNS, PRIMARY_KEY, FOREIGN_KEYS, PATTERNS, DOMAINS, RANGES)
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
 
+# Parents that grow in proportion to the activity tables that refer to them.
+ACTIVITY_PARENTS = frozenset({"trip", "ticket", "delay_log", "passenger"})
+
 
 def row_key(table: Table) -> Column:
     """The row's key columns as text joined by '|', a NULL part as ''."""
@@ -44,41 +48,54 @@ def _text(c: Column) -> Column:
 class _Rule:
     kind: int
     name: str
-    failed: Column
-    value: Column
+    failed: str
+    value: str
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _as_text(name: str) -> str:
+    return f"CAST({_q(name)} AS STRING)"
 
 
 def _single_row_rules(t: Table, kinds: tuple[int, ...], as_of: datetime | None) -> list[_Rule]:
+    """The single-row rules of a table as SQL conditions (true = violated) and offending values.
+
+    They are written as SQL text so that a table's whole rule set becomes one
+    expression, parsed once on the JVM side.
+    """
     rules: list[_Rule] = []
     if COLUMNS in kinds:
         for c in t.columns:
             if c.not_null:
-                rules.append(_Rule(COLUMNS, f"not_null:{c.name}", F.col(c.name).isNull(), F.lit(None)))
+                rules.append(_Rule(COLUMNS, f"not_null:{c.name}", f"{_q(c.name)} IS NULL", "CAST(NULL AS STRING)"))
         for c in t.columns:
             if c.max_len is not None:
-                rules.append(_Rule(COLUMNS, f"length:{c.name}",
-                                   F.char_length(F.col(c.name)) > c.max_len, _text(F.col(c.name))))
+                rules.append(_Rule(COLUMNS, f"length:{c.name}", f"char_length({_q(c.name)}) > {c.max_len}",
+                                   _as_text(c.name)))
     if PATTERNS in kinds:
         for col, pattern in t.patterns.items():
-            rules.append(_Rule(PATTERNS, f"pattern:{col}", ~F.col(col).rlike(pattern), _text(F.col(col))))
+            rules.append(_Rule(PATTERNS, f"pattern:{col}", f"NOT ({_q(col)} RLIKE r'{pattern}')", _as_text(col)))
     if DOMAINS in kinds:
         for col, values in t.domains.items():
-            rules.append(_Rule(DOMAINS, f"domain:{col}", ~F.col(col).isin(*values), _text(F.col(col))))
+            listed = ", ".join(f"'{v}'" if isinstance(v, str) else str(v) for v in values)
+            rules.append(_Rule(DOMAINS, f"domain:{col}", f"{_q(col)} NOT IN ({listed})", _as_text(col)))
     if RANGES in kinds:
         for col, (lo, lo_inc, hi, hi_inc) in t.ranges.items():
-            c = F.col(col)
-            bad = (c < lo) if lo_inc else (c <= lo)
+            bad = f"{_q(col)} {'<' if lo_inc else '<='} {lo}"
             if hi is not None:
-                bad = bad | ((c > hi) if hi_inc else (c >= hi))
-            rules.append(_Rule(RANGES, f"range:{col}", bad, _text(c)))
+                bad += f" OR {_q(col)} {'>' if hi_inc else '>='} {hi}"
+            rules.append(_Rule(RANGES, f"range:{col}", bad, _as_text(col)))
     if PERIODS in kinds:
         for start, end in t.periods:
-            rules.append(_Rule(PERIODS, f"period:{start}:{end}", F.col(start) > F.col(end),
-                               F.concat_ws("|", _text(F.col(start)), _text(F.col(end)))))
+            rules.append(_Rule(PERIODS, f"period:{start}:{end}", f"{_q(start)} > {_q(end)}",
+                               f"concat_ws('|', {_as_text(start)}, {_as_text(end)})"))
     if NOT_FUTURE in kinds and as_of is not None:
         for col in t.not_future:
-            rules.append(_Rule(NOT_FUTURE, f"not_future:{col}", F.col(col) > F.lit(as_of.date()),
-                               _text(F.col(col))))
+            rules.append(_Rule(NOT_FUTURE, f"not_future:{col}", f"{_q(col)} > DATE'{as_of.date().isoformat()}'",
+                               _as_text(col)))
     rules.sort(key=lambda r: (r.kind, r.name))
     return rules
 
@@ -88,10 +105,9 @@ def _failed_rules(t: Table, kinds: tuple[int, ...], as_of: datetime | None) -> C
     rules = _single_row_rules(t, kinds, as_of)
     if not rules:
         return None
-    items = [F.when(F.coalesce(r.failed, F.lit(False)),
-                    F.struct(F.lit(r.kind).alias("kind"), F.lit(r.name).alias("rule"), r.value.alias("value")))
-             for r in rules]
-    return F.filter(F.array(*items), lambda x: x.isNotNull())
+    items = [f"CASE WHEN coalesce({r.failed}, false) THEN named_struct('kind', {r.kind}, 'rule', '{r.name}', "
+             f"'value', {r.value}) END" for r in rules]
+    return F.expr(f"filter(array({', '.join(items)}), x -> x IS NOT NULL)")
 
 
 def single_row_violations(db: Tables, table_names, kinds: tuple[int, ...],
@@ -109,13 +125,7 @@ def single_row_violations(db: Tables, table_names, kinds: tuple[int, ...],
     return _union(parts)
 
 
-def _union(parts: list[DataFrame]) -> DataFrame | None:
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+_union = union_all
 
 
 def _empty(db: Tables, columns: list[str], types: list[str]) -> DataFrame:
@@ -163,48 +173,64 @@ def check_not_future(db: Tables, table_names, as_of: datetime) -> DataFrame:
 
 
 def check_primary_keys(db: Tables, table_names) -> DataFrame:
-    """Key values held by two or more rows (whole repeated rows included)."""
+    """Key values held by two or more rows (whole repeated rows included).
+
+    All tables' keys are counted in a single aggregation: each row
+    contributes (table, key parts as text, NULL kept as NULL), so one shuffle
+    serves every table and partial aggregation collapses repeats early.
+    """
     parts = []
     for name in table_names:
         t = TABLES[name]
-        parts.append(db[name].groupBy(*t.key).agg(F.count(F.lit(1)).alias("rows"))
-                     .filter(F.col("rows") > 1)
-                     .select(F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"),
-                             row_key(t).alias("row_key"), F.col("rows").cast("long").alias("rows")))
-    return _union(parts) if parts else _empty(db, VIOLATION_COLUMNS + ["rows"], ["string"] * 3 + ["bigint"])
+        k = [F.col(c).cast("string") for c in t.key] + [F.lit(None).cast("string")] * (2 - len(t.key))
+        parts.append(db[name].select(F.lit(name).alias("table_name"), k[0].alias("k1"), k[1].alias("k2"),
+                                     row_key(t).alias("row_key")))
+    if not parts:
+        return _empty(db, VIOLATION_COLUMNS + ["rows"], ["string"] * 3 + ["bigint"])
+    return (_union(parts).groupBy("table_name", "k1", "k2")
+            .agg(F.count(F.lit(1)).alias("rows"), F.first("row_key").alias("row_key"))
+            .filter(F.col("rows") > 1)
+            .select("table_name", F.lit("primary_key").alias("rule"), "row_key",
+                    F.col("rows").cast("long").alias("rows")))
+
+
+def _derived_shape(db: Tables, child: str, link: Link) -> bool:
+    # Without a shape register, the shapes are the ones that have points.
+    return link.parent == "shape" and child != "shape_point" and not db.has("shape") and db.has("shape_point")
 
 
 def _parent_keys(db: Tables, child: str, link: Link) -> DataFrame | None:
-    """Distinct key values of a link's parent, or None when the parent register is not available."""
+    """Key values of a link's parent, or None when the parent register is not available."""
     if db.has(link.parent):
         return db[link.parent].select(*[F.col(p).alias(c) for p, c in zip(link.parent_columns, link.columns)])
-    if link.parent == "shape" and child != "shape_point" and db.has("shape_point"):
-        # Without a shape register, the shapes are the ones that have points.
+    if _derived_shape(db, child, link):
         return db.shape_point.select(F.col("shape_id").alias(link.columns[0]))
     return None
 
 
 def checked_links(db: Tables, table_names) -> list[tuple[str, Link]]:
-    out = []
-    for name in table_names:
-        for link in TABLES[name].links:
-            if _parent_keys(db, name, link) is not None:
-                out.append((name, link))
-    return out
+    return [(name, link) for name in table_names for link in TABLES[name].links
+            if db.has(link.parent) or _derived_shape(db, name, link)]
 
 
 def orphan_rows(db: Tables, child: str, link: Link, rows: DataFrame | None = None) -> DataFrame:
     """Child rows whose link (all parts non-NULL) points at no parent row.
 
-    Distinct child key values are anti-joined to the parent first; only the
-    orphan values are then matched back to the child rows.
+    A reference parent (routes, stops, vehicles, shapes: registers that grow
+    slowly) is anti-joined directly, and Spark's size check broadcasts it
+    when it is small. An activity parent (trips, tickets) is as large as the
+    child, so distinct child key values are anti-joined to it first and only
+    the orphan values are matched back to the child rows.
     """
     cols = list(link.columns)
     rows = db[child] if rows is None else rows
     present = rows
     for c in cols:
         present = present.filter(F.col(c).isNotNull())
-    orphans = present.select(*cols).distinct().join(_parent_keys(db, child, link).distinct(), cols, "left_anti")
+    parent = _parent_keys(db, child, link)
+    if link.parent not in ACTIVITY_PARENTS:
+        return present.join(parent, cols, "left_anti")
+    orphans = present.select(*cols).distinct().join(parent, cols, "left_anti")
     return present.join(orphans, cols, "left_semi")
 
 

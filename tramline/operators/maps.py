@@ -116,20 +116,53 @@ def stop_demand_profile(db: Tables, demand: DataFrame, stop_ids: DataFrame | Non
     entries by status; a stop without demand rows gets 24 zero hours and
     empty lists.
     """
+    _check_semantics(semantics)
     requested = (stop_ids if stop_ids is not None else db.stops).select("stop_id").distinct()
-    hourly = (stop_hourly_profile(demand, semantics).groupBy("stop_id")
-              .agg(F.array_sort(F.collect_list(F.struct("hour", "weekday", "weekend"))).alias("hourly")))
-    monthly = (stop_monthly_profile(demand, semantics).groupBy("stop_id")
-               .agg(F.array_sort(F.collect_list(F.struct("month", "count"))).alias("monthly")))
-    statuses = (stop_status_breakdown(demand, semantics).groupBy("stop_id")
-                .agg(F.array_sort(F.collect_list(F.struct("status", "count"))).alias("status_breakdown")))
+    rows = demand.filter(F.col("stop_id").isNotNull())
+    if semantics == REFERENCE:
+        weekday_label, measure = WEEKDAY_LABEL_REFERENCE, F.lit(1).cast("long")
+    else:
+        rows = rows.filter(F.col("grouping_id") == 0)
+        weekday_label, measure = WEEKDAY_LABEL_CORRECTED, F.col("total_boardings").cast("long")
+    # One aggregation with three grouping sets gives the hourly, monthly and
+    # status counts of every stop in a single shuffle; each stop's lists are
+    # then bounded by the dimension sizes (hours × day types, months, statuses).
+    sets = [["stop_id", "hour_of_day", "day_type"], ["stop_id", "month"], ["stop_id", "demand_status"]]
+    cells = (rows.groupingSets(sets, "stop_id", "hour_of_day", "day_type", "month", "demand_status")
+             .agg(F.sum(measure).alias("m"), F.count(F.lit(1)).alias("n"),
+                  F.grouping("hour_of_day").alias("g_hour"), F.grouping("month").alias("g_month")))
+    is_hourly = (F.col("g_hour") == 0) & F.col("hour_of_day").isNotNull() & F.col("day_type").isNotNull()
+    is_monthly = (F.col("g_month") == 0) & F.col("month").isNotNull()
+    is_status = (F.col("g_hour") == 1) & (F.col("g_month") == 1)
+    per_stop = cells.groupBy("stop_id").agg(
+        F.collect_list(F.when(is_hourly, F.struct(
+            F.col("hour_of_day").alias("hour"),
+            F.when(F.col("day_type") == weekday_label, F.col("m")).otherwise(0).alias("weekday"),
+            F.when(F.col("day_type") == "WEEKEND", F.col("m")).otherwise(0).alias("weekend")))).alias("h"),
+        F.collect_list(F.when(is_monthly, F.struct("month", F.col("m").alias("count")))).alias("mo"),
+        F.collect_list(F.when(is_status, F.struct(F.col("demand_status").alias("status"),
+                                                  F.col("n").alias("count")))).alias("st"))
+
+    def total(items, key, value, k):
+        return F.aggregate(F.filter(items, lambda p: p[key] == k), F.lit(0).cast("long"),
+                           lambda acc, p: acc + p[value])
+
+    hourly = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda hr: F.struct(
+        hr.alias("hour"), total(F.col("h"), "hour", "weekday", hr).alias("weekday"),
+        total(F.col("h"), "hour", "weekend", hr).alias("weekend")))
+    monthly = F.transform(F.array_sort(F.array_distinct(F.transform("mo", lambda p: p["month"]))),
+                          lambda mo: F.struct(mo.alias("month"), total(F.col("mo"), "month", "count", mo).alias("count")))
+    statuses = F.transform(F.array_sort(F.array_distinct(F.transform("st", lambda p: p["status"]))),
+                           lambda s: F.struct(display_label(s).alias("status"),
+                                              total(F.col("st"), "status", "count", s).alias("count")))
     zero_hours = F.transform(F.sequence(F.lit(0), F.lit(23)),
                              lambda h: F.struct(h.alias("hour"), F.lit(0).cast("long").alias("weekday"),
                                                 F.lit(0).cast("long").alias("weekend")))
     empty_months = F.array().cast("array<struct<month:int,count:bigint>>")
     empty_statuses = F.array().cast("array<struct<status:string,count:bigint>>")
-    return (requested.join(hourly, "stop_id", "left").join(monthly, "stop_id", "left")
-            .join(statuses, "stop_id", "left")
+    docs = per_stop.select("stop_id", hourly.alias("hourly"), monthly.alias("monthly"),
+                           statuses.alias("status_breakdown"))
+    return (requested.join(docs, "stop_id", "left")
             .select("stop_id",
                     F.coalesce(F.col("hourly"), zero_hours).alias("hourly"),
                     F.coalesce(F.col("monthly"), empty_months).alias("monthly"),
