@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.frames import union_all
+from ..session import materialize
 from ..sources.schemas import TABLES, Link, Table
 from ..sources.tables import Tables
 
@@ -296,7 +297,8 @@ def quarantine(db: Tables, table_name: str, rows: DataFrame | None = None) -> tu
     extra += [F.when(F.col(flag), F.struct(F.lit(FOREIGN_KEYS).alias("kind"), F.lit(rule).alias("rule")))
               for flag, rule in fk_flags]
     all_failed = F.array_union(F.col("_single"), F.filter(F.array(*extra), lambda x: x.isNotNull()))
-    judged = checked.withColumn("_first", F.array_min(all_failed))
+    # Judged once: the clean rows, the quarantined rows and the extra copies all come from it.
+    judged = materialize(checked.withColumn("_first", F.array_min(all_failed)).drop("_single"))
     key = row_key(t).alias("row_key")
     clean = judged.filter(F.col("_first").isNull()).select(*cols)
     bad = judged.filter(F.col("_first").isNotNull()).select(

@@ -21,6 +21,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.schemas import TABLES
 from ..sources.tables import Tables
 from .olap import CORRECTED, REFERENCE, _check_semantics
@@ -75,7 +76,8 @@ def resolve_conflicts(requests: DataFrame, key: list[str], own_failure: Column,
     outcome = (F.when(F.col("_taken") | later, F.lit(taken_reason))
                .when(F.col("_own").isNotNull(), F.col("_own"))
                .otherwise(F.lit(ACCEPTED)))
-    return r.withColumn("outcome", outcome).drop("_own", "_taken", "_winner")
+    # The judged batch feeds both the results and every changed table.
+    return materialize(r.withColumn("outcome", outcome).drop("_own", "_taken", "_winner"))
 
 
 def assign_ids(existing: DataFrame, rows: DataFrame, id_col: str, order_col: str = "request_seq",
@@ -235,8 +237,9 @@ def report_delays(db: Tables, requests: DataFrame, as_of: datetime, semantics: s
         ("no_trip", ~F.col("_trip")),
         ("no_stop", F.col("stop_id").isNull() | ~F.col("_stop")),
     ]), F.lit(ACCEPTED))).drop("_trip", "_stop")
+    r = materialize(r)
     accepted = r.filter(F.col("outcome") == ACCEPTED)
-    new_delays = assign_ids(db.delay_log, accepted, "new_delay_id", existing_col="delay_id")
+    new_delays = materialize(assign_ids(db.delay_log, accepted, "new_delay_id", existing_col="delay_id"))
     delay_rows = new_delays.select(
         F.col("new_delay_id").alias("delay_id"), "trip_id", "stop_id", "stop_vt", "delay_minutes", "delay_reason",
         F.lit(as_of).cast("timestamp_ntz").alias("reported_time"))

@@ -39,6 +39,13 @@ def stop_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     return maps.stop_demand_profile(db, olap.stop_demand(db))
 
 
+def stop_demand_profile_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Per-stop documents over finest-grain corrected demand cells: hourly and
+    monthly boardings (WORKDAY feeding weekday) and the status of each cell."""
+    db = load_tables(spark, root)
+    return maps.stop_demand_profile(db, olap.stop_demand(db, olap.CORRECTED), semantics=olap.CORRECTED)
+
+
 def sample_shapes(spark: SparkSession, root: str, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     return maps.sample_shapes(load_tables(spark, root), n, seed)
 

@@ -74,6 +74,17 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several outputs (for example the
+    judged requests of a bulk operation), so that it is neither recomputed per
+    output nor lost with an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one job's outputs inside the shared folder.
 

@@ -9,14 +9,9 @@ restart overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import integrity, reports, rules
 from ..sources.schemas import TABLES
@@ -79,68 +74,66 @@ def stream_delay_notifications(spark: SparkSession, source: str, tickets: DataFr
 
 # --------------------------------------------------------------------------- validated ingest
 
-_TAG_SCHEMA = "_occurrence string, _fingerprint string"
-
-
-def _occurrence_state_fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Tag each arriving row of one key: the first row seen for the key,
-    a whole repeat of it, or a different row with the same key."""
-    seen = state.get[0] if state.exists else None
-    for pdf in frames:
-        tags = []
-        for fp in pdf["_fingerprint"]:
-            if seen is None:
-                seen = fp
-                tags.append("first")
-            elif fp == seen:
-                tags.append("duplicate_row")
-            else:
-                tags.append("key_clash")
-        out = pdf.copy()
-        out["_occurrence"] = tags
-        yield out
-    if seen is not None:
-        state.update((seen,))
+def _seen_keys(spark: SparkSession, out: str, key: list[str], batch_id: int) -> DataFrame | None:
+    """Keys (with the fingerprint of their first row) recorded by earlier batches.
+
+    Only batches before ``batch_id`` are read, so replaying a batch sees the
+    same history as its first run.
+    """
+    try:
+        seen = spark.read.parquet(f"{out}/_seen")
+    except Exception:  # the folder does not exist before the first batch
+        return None
+    return seen.filter(F.col("batch") < batch_id).select(*key, F.col("_fp").alias("_seen_fp"))
 
 
 def stream_validated_ingest(spark: SparkSession, source: str, db: Tables, checkpoint: str, out: str,
                             table: str = "vehicle_log", available_now: bool = True) -> StreamingQuery:
     """Validate arriving rows into clean and quarantine outputs.
 
-    A keyed state remembers the first row seen for each key, so a repeat is a
-    ``duplicate_row`` even when its first copy came in an earlier batch. Every
-    first copy is checked against the single-row rules and the links to the
-    static tables and gets its first failed rule, or goes to the clean output.
-    Outputs are written per batch id with overwrite, so replaying a batch after
-    a restart changes neither output.
+    A row whose key was seen in an earlier batch, or that repeats another row
+    of its batch, is a ``duplicate_row`` (a different row under a seen key is
+    a ``primary_key`` clash). Every first copy is checked against the
+    single-row rules and the links to the static tables and gets its first
+    failed rule, or goes to the clean output. The keys seen so far are kept
+    in a table partitioned by batch id next to the outputs; each batch reads
+    only earlier batches' keys and overwrites its own outputs, so replaying a
+    batch after a restart changes neither output.
     """
     t = TABLES[table]
     cols = t.column_names
     key = list(t.key)
     rows = read_feed(spark, source, table)
-    fingerprint = F.sha2(F.to_json(F.struct(*cols)), 256)
-    tagged_schema = T.StructType(rows.schema.fields + [T.StructField("_fingerprint", T.StringType()),
-                                                       T.StructField("_occurrence", T.StringType())])
-    tagged = (rows.withColumn("_fingerprint", fingerprint)
-              .groupBy(*key)
-              .applyInPandasWithState(_occurrence_state_fn, tagged_schema, "seen string", "append",
-                                      GroupStateTimeout.NoTimeout))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch feeds several outputs; keep it so the stateful tagging runs once.
-        batch = batch.persist()
-        firsts = batch.filter(F.col("_occurrence") == "first").select(*cols)
-        clean, bad = integrity.quarantine(db.replace(**{table: firsts}), table)
-        repeats = batch.filter(F.col("_occurrence") != "first").select(
-            *key, F.when(F.col("_occurrence") == "duplicate_row", F.lit("duplicate_row"))
-            .otherwise(F.lit("primary_key")).alias("reason"))
+        batch = batch.withColumn("_fp", F.sha2(F.to_json(F.struct(*cols)), 256)).persist()
+        copies = batch.groupBy(*cols, "_fp").agg(F.count(F.lit(1)).alias("_n"))
+        seen = _seen_keys(spark, out, key, batch_id)
+        if seen is not None:
+            copies = copies.join(seen, key, "left")
+        else:
+            copies = copies.withColumn("_seen_fp", F.lit(None).cast("string"))
+        # The first row of a new key: the smallest fingerprint among its distinct rows.
+        firsts = (copies.filter(F.col("_seen_fp").isNull())
+                  .groupBy(*key).agg(F.min("_fp").alias("_first_fp")))
+        judged = copies.join(firsts, key, "left").persist()
+        is_first = F.col("_seen_fp").isNull() & (F.col("_fp") == F.col("_first_fp"))
+        clean, bad = integrity.quarantine(db.replace(**{table: judged.filter(is_first).select(*cols)}), table)
+        again = F.when(F.coalesce(F.col("_seen_fp"), F.col("_first_fp")) == F.col("_fp"), F.lit("duplicate_row")) \
+            .otherwise(F.lit("primary_key"))
+        extra = judged.select(*key, F.when(is_first, F.col("_n") - 1).otherwise(F.col("_n")).alias("_k"),
+                              F.when(is_first, F.lit("duplicate_row")).otherwise(again).alias("reason"))
+        repeats = (extra.filter(F.col("_k") > 0)
+                   .select(*key, "reason", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i")).drop("_i"))
         quarantined = bad.select("row.*", "reason").select(*key, "reason").unionByName(repeats)
         clean.write.mode("overwrite").parquet(f"{out}/clean/batch={batch_id}")
         quarantined.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        (judged.filter(is_first).select(*key, "_fp").write.mode("overwrite")
+         .parquet(f"{out}/_seen/batch={batch_id}"))
+        judged.unpersist()
         batch.unpersist()
 
-    return _run(tagged.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                .foreachBatch(sink), available_now)
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink), available_now)
 
 
 def read_ingest_output(spark: SparkSession, out: str, part: str) -> DataFrame:
