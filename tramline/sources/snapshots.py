@@ -32,7 +32,8 @@ def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a stored snapshot; model tables are read with their declared schema."""
     path = snapshot_path(folder, name)
     if name in TABLES:
-        return spark.read.schema(TABLES[name].schema).parquet(path)
+        # Folder partition columns (such as a day split) are not part of the table.
+        return spark.read.schema(TABLES[name].schema).parquet(path).select(*TABLES[name].column_names)
     return spark.read.parquet(path)
 
 
