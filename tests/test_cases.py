@@ -298,6 +298,26 @@ def test_delete_blocked_and_cascading(spark):
     assert (n.trip_id, n.delay_log_id) == (None, None)
 
 
+def test_generic_delete_follows_link_actions(spark):
+    world = one_trip_world()
+    world["trip"].append(dict(world["trip"][0], trip_id="T2"))
+    world["ticket"] = [{"ticket_id": "A", "passenger_id": "P1", "trip_id": "T1", "ticket_type_id": 1}]
+    world["delay_log"] = [{"delay_id": 5, "trip_id": "T2", "delay_minutes": 3}]
+    world["stop_time"] = [{"stop_time_id": "S", "trip_id": "T2", "stop_id": "X"},
+                          {"stop_time_id": "U", "trip_id": "T1", "stop_id": "X"}]
+    world["notification"] = [{"notification_id": 1, "passenger_id": "P1", "trip_id": "T2", "delay_log_id": 5}]
+    db = make_db(spark, **world)
+    keys = spark.createDataFrame([("T1",), ("T2",)], "trip_id string")
+    out = operations.delete_rows(db, "trip", keys)
+    assert {r.trip_id: r.outcome for r in out.results.collect()} == {"T1": "blocked_by_ticket", "T2": "deleted"}
+    assert [r.stop_time_id for r in out.tables["stop_time"].collect()] == ["U"]
+    assert out.tables["delay_log"].count() == 0
+    n = _one(out.tables["notification"])
+    assert (n.trip_id, n.delay_log_id) == (None, None)
+    vehicles = operations.delete_rows(db, "vehicle", spark.createDataFrame([("V1",)], "vehicle_id string"))
+    assert _one(vehicles.results).outcome == "blocked_by_trip"
+
+
 def test_assign_ids_above_maximum_in_order(spark):
     existing = spark.createDataFrame([(7,), (41,)], "delay_id long")
     rows = spark.range(500).select((F.col("id") * 3).alias("request_seq"))

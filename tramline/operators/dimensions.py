@@ -44,6 +44,24 @@ def vehicle_info(db: Tables) -> DataFrame:
                              "vehicle_type_id", F.col("status").alias("vehicle_status"))
 
 
+def driver_info(db: Tables) -> DataFrame:
+    """Drivers with their name (first name, a space, last name) and licence."""
+    employee = db.employee.select("employee_id", "first_name", "last_name")
+    return (db.driver.join(employee, "employee_id")
+            .select("driver_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("driver_name"),
+                    "license_number"))
+
+
+def stop_info(db: Tables) -> DataFrame:
+    """Stops by full key with coordinates and, when the zone register is there, the zone name."""
+    stops = db.stops.select("stop_id", "vehicle_type_id", "stop_name", "latitude", "longitude", "zone_id")
+    if db.has("zone"):
+        return (stops.join(db.zone.select("zone_id", "zone_name"), "zone_id", "left")
+                .select("stop_id", "vehicle_type_id", "stop_name", "latitude", "longitude", "zone_name"))
+    return stops.select("stop_id", "vehicle_type_id", "stop_name", "latitude", "longitude",
+                        F.lit(None).cast("string").alias("zone_name"))
+
+
 def stop_names(db: Tables) -> DataFrame:
     """Stop name by full stop key (stop id and vehicle type)."""
     return db.stops.select("stop_id", F.col("vehicle_type_id").alias("stop_vt"), "stop_name")

@@ -32,14 +32,19 @@ def _severity_rank(status: Column) -> Column:
     return expr
 
 
-def stop_status_map(db: Tables, demand: DataFrame, semantics: str = REFERENCE) -> DataFrame:
+def stop_status_map(db: Tables, demand: DataFrame, semantics: str = REFERENCE,
+                    limit: int | None = None) -> DataFrame:
     """Map points for every stops row with the demand status of its cells.
 
     Cells are stop-demand rows with stop, month, hour and day type present.
     ``reference`` gives one row per distinct status among the stop id's cells;
     ``corrected`` uses only finest-grain cells and gives the single most
     frequent status, ties to the more severe. A stop without cells is OK.
+    ``limit`` caps a map page: the first rows by stop key and status.
     """
+    if limit is not None:
+        full = stop_status_map(db, demand, semantics)
+        return full.orderBy("stop_id", "vehicle_type_id", "status").limit(limit)
     _check_semantics(semantics)
     cells = demand.filter(F.col("stop_id").isNotNull() & F.col("month").isNotNull()
                           & F.col("hour_of_day").isNotNull() & F.col("day_type").isNotNull())

@@ -21,6 +21,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.frames import union_all
 from ..session import materialize
 from ..sources.schemas import TABLES
 from ..sources.tables import Tables
@@ -446,6 +447,74 @@ def delete_vehicles(db: Tables, keys: DataFrame) -> Outcome:
     return Outcome({"vehicle": db.vehicle.join(gone, "vehicle_id", "left_anti")}, results)
 
 
+def _referring_links(db: Tables, table: str) -> list[tuple[str, object]]:
+    """(child, link) for every available table whose link points at ``table``'s key."""
+    key = tuple(TABLES[table].key)
+    return [(child, link) for child in TABLES if db.has(child) for link in TABLES[child].links
+            if link.parent == table and tuple(link.parent_columns) == key]
+
+
+def delete_rows(db: Tables, table: str, keys: DataFrame) -> Outcome:
+    """Delete rows of ``table`` by key, honouring every link's delete action.
+
+    A requested key is blocked (``blocked_by_<child>``, the first restricting
+    child in declaration order) when a row that would be removed, the key's
+    own row or any row reached through cascading links, is still referred to
+    by a restricting link. Otherwise its row and all cascaded rows go, and
+    links with the set-NULL action that pointed at removed rows become NULL.
+    Each removed row carries the requested key it descends from (``_root``),
+    so a blocked key keeps its whole subtree.
+    """
+    key = list(TABLES[table].key)
+    roots = keys.select(*key).distinct().withColumn("_root", F.struct(*key))
+    reach = {table: [roots]}
+    blocked = []
+    order = 0
+    frontier = [(table, roots)]
+    while frontier:
+        parent, prows = frontier.pop(0)
+        pkey = list(TABLES[parent].key)
+        for child, link in _referring_links(db, parent):
+            m = prows.select(*[F.col(p).alias(c) for p, c in zip(pkey, link.columns)], "_root")
+            hits = db[child].join(m, list(link.columns))
+            if link.on_delete == "restrict":
+                blocked.append(hits.select("_root", F.lit(order).alias("_order"),
+                                           F.lit(f"blocked_by_{child}").alias("outcome")))
+                order += 1
+            elif link.on_delete == "cascade":
+                rows = hits.select(*TABLES[child].key, "_root")
+                reach.setdefault(child, []).append(rows)
+                frontier.append((child, rows))
+    verdict = roots.select("_root", *key)
+    if blocked:
+        first = (union_all(blocked).groupBy("_root")
+                 .agg(F.min(F.struct("_order", "outcome")).alias("_b")).select("_root", "_b.outcome"))
+        verdict = verdict.join(first, "_root", "left")
+    else:
+        verdict = verdict.withColumn("outcome", F.lit(None).cast("string"))
+    verdict = materialize(verdict.withColumn("outcome", F.coalesce(F.col("outcome"), F.lit("deleted"))))
+    gone_roots = verdict.filter(F.col("outcome") == "deleted").select("_root")
+    tables: dict[str, DataFrame] = {}
+    removed: dict[str, DataFrame] = {}
+    for name, parts in reach.items():
+        k = list(TABLES[name].key)
+        gone = union_all(parts).join(gone_roots, "_root", "left_semi").select(*k).distinct()
+        removed[name] = gone
+        tables[name] = db[name].join(gone, k, "left_anti")
+    for name, gone in removed.items():
+        pkey = list(TABLES[name].key)
+        for child, link in _referring_links(db, name):
+            if link.on_delete != "set_null":
+                continue
+            base = tables.get(child, db[child])
+            m = gone.select(*[F.col(p).alias(c) for p, c in zip(pkey, link.columns)]).withColumn("_null", F.lit(True))
+            j = base.join(m, list(link.columns), "left")
+            for c in link.columns:
+                j = j.withColumn(c, F.when(F.col("_null"), F.lit(None)).otherwise(F.col(c)))
+            tables[child] = j.drop("_null").select(*base.columns)
+    return Outcome(tables, verdict.select(*key, "outcome"), {f"removed_{n}": df for n, df in removed.items()})
+
+
 # --------------------------------------------------------------------------- keys
 
 def rekey(db: Tables, table: str, mapping: DataFrame, table_names) -> Outcome:
