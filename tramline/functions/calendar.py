@@ -24,6 +24,12 @@ TIME_SLOTS = (
 OFF_PEAK = "OFF_PEAK"
 
 
+def wall_clock(moment) -> Column:
+    """A zone-free timestamp literal with the wall-clock value of ``moment``,
+    whatever the session or process time zone."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def hour_of_day(time_of_day: Column | str) -> Column:
     """Hour (0-23, or more past midnight) of a seconds-since-midnight value."""
     c = F.col(time_of_day) if isinstance(time_of_day, str) else time_of_day

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_type, time_slot
+from ..functions.calendar import day_type, time_slot, wall_clock
 from ..sources.tables import Tables
 
 CALENDAR_START = datetime(2024, 1, 1)
@@ -23,7 +23,7 @@ def time_dimension(spark: SparkSession, start: datetime = CALENDAR_START,
     executors; the month name is right-padded to 9 characters.
     """
     hours = int((end - start).total_seconds() // 3600) + 1
-    base = F.lit(start).cast("timestamp_ntz")
+    base = wall_clock(start)
     ts = F.timestamp_add("HOUR", F.col("id"), base)
     return (spark.range(hours).select(ts.alias("date_key"))
             .select(

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.frames import union_all
+from ..functions.calendar import wall_clock
 from ..session import materialize
 from ..sources.schemas import TABLES
 from ..sources.tables import Tables
@@ -124,9 +125,10 @@ def apply_defaults(table: str, rows: DataFrame, as_of: datetime) -> DataFrame:
     for c in TABLES[table].columns:
         if c.name in rows.columns:
             cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
+        elif c.has_default and c.default == "now":
+            cols.append(wall_clock(as_of).cast(c.dtype).alias(c.name))
         elif c.has_default:
-            value = {"today": as_of.date(), "now": as_of}.get(c.default, c.default) \
-                if isinstance(c.default, str) else c.default
+            value = as_of.date() if c.default == "today" else c.default
             cols.append(F.lit(value).cast(c.dtype).alias(c.name))
         else:
             cols.append(F.lit(None).cast(c.dtype).alias(c.name))
@@ -212,7 +214,7 @@ def cancel_trips(db: Tables, requests: DataFrame, as_of: datetime) -> Outcome:
                        F.lit(None).cast("long").alias("delay_log_id"),
                        F.concat(F.lit(CANCELLATION_NOTICE), F.col("reason")).alias("message"),
                        F.lit("CANCELLATION").alias("notification_type"),
-                       F.lit(as_of).cast("timestamp_ntz").alias("sent_time"),
+                       wall_clock(as_of).alias("sent_time"),
                        F.lit("PENDING").alias("status")))
     per_request = notices.groupBy("request_seq").agg(F.count(F.lit(1)).alias("_n"))
     results = (known.join(per_request, "request_seq", "left")
@@ -243,7 +245,7 @@ def report_delays(db: Tables, requests: DataFrame, as_of: datetime, semantics: s
     new_delays = materialize(assign_ids(db.delay_log, accepted, "new_delay_id", existing_col="delay_id"))
     delay_rows = new_delays.select(
         F.col("new_delay_id").alias("delay_id"), "trip_id", "stop_id", "stop_vt", "delay_minutes", "delay_reason",
-        F.lit(as_of).cast("timestamp_ntz").alias("reported_time"))
+        wall_clock(as_of).alias("reported_time"))
     delay_log = _conform(db.delay_log, "delay_log").unionByName(_conform(delay_rows, "delay_log"))
     hit = accepted.select("trip_id").distinct().withColumn("_hit", F.lit(True))
     trip = (db.trip.join(hit, "trip_id", "left")
@@ -259,7 +261,7 @@ def report_delays(db: Tables, requests: DataFrame, as_of: datetime, semantics: s
                           F.col("new_delay_id").alias("delay_log_id"),
                           delay_message("delay_minutes", "delay_reason", template).alias("message"),
                           F.lit("DELAY").alias("notification_type"),
-                          F.lit(as_of).cast("timestamp_ntz").alias("sent_time"),
+                          wall_clock(as_of).alias("sent_time"),
                           F.lit("PENDING").alias("status"))
         notices = part if notices is None else notices.unionByName(part)
     per_request = notices.groupBy("request_seq").agg(F.count(F.lit(1)).alias("_n"))
