@@ -164,10 +164,9 @@ def add_trips(db: Tables, requests: DataFrame, as_of: datetime) -> Outcome:
     ])
     judged = resolve_conflicts(r, ["trip_id"], own, F.col("_exists"), "trip_exists")
     accepted = judged.filter(F.col("outcome") == ACCEPTED)
+    given = [c for c in ("trip_date", "start_time", "end_time", "trip_headsign") if c in requests.columns]
     new_trips = apply_defaults("trip", accepted.select(
-        "trip_id", "route_id", "vehicle_id", "driver_id", "trip_date", "start_time", "end_time",
-        F.col("trip_headsign") if "trip_headsign" in requests.columns else F.lit(None).alias("trip_headsign"),
-        F.lit("SCHEDULED").alias("status")), as_of)
+        "trip_id", "route_id", "vehicle_id", "driver_id", *given, F.lit("SCHEDULED").alias("status")), as_of)
     trip = _conform(db.trip, "trip").unionByName(new_trips)
     keep = [c for c in requests.columns]
     return Outcome({"trip": trip}, judged.select(*keep, "outcome"))
