@@ -1,4 +1,9 @@
-"""Data-quality jobs over the operational tables."""
+"""Data-quality jobs over the operational tables.
+
+Every check returns ``(table_name, rule, row_key)`` violations (plus the
+offending value or row count where it helps); only a FALSE test is a
+violation, so NULL passes every rule except not-null rules.
+"""
 
 from __future__ import annotations
 
@@ -19,28 +24,35 @@ def load_typed_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in not-null columns and strings longer than their declared maximum."""
     return integrity.check_columns(load_tables(spark, root), OPERATIONAL_TABLES)
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row, with the number of rows holding each."""
     return integrity.check_primary_keys(load_tables(spark, root), OPERATIONAL_TABLES)
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose links to routes, stops, vehicles, shapes, trips or tickets point at nothing."""
     return integrity.check_foreign_keys(load_tables(spark, root), OPERATIONAL_TABLES)
 
 
 def check_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Values that break their declared pattern (vehicle registration numbers)."""
     return integrity.check_patterns(load_tables(spark, root), OPERATIONAL_TABLES)
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Status and category values outside their declared value lists."""
     return integrity.check_domains(load_tables(spark, root), OPERATIONAL_TABLES)
 
 
 def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers below their declared lower bounds (non-negative or positive)."""
     return integrity.check_ranges(load_tables(spark, root), OPERATIONAL_TABLES)
 
 
 def validate_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every violation of every table, once per (table, rule, row key)."""
     return integrity.validate(load_tables(spark, root), OPERATIONAL_TABLES)

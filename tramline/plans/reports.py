@@ -18,42 +18,52 @@ REPORTING_MOMENT = datetime(2024, 2, 15, 8, 0, 0)
 
 
 def active_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled and in-progress trips of any date with route and vehicle details."""
     return reports.active_trips(load_tables(spark, root))
 
 
 def route_timetable(spark: SparkSession, root: str) -> DataFrame:
+    """Every planned stop call with trip, route and stop, in route, trip and sequence order."""
     return reports.ordered_timetable(load_tables(spark, root))
 
 
 def trip_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Per delayed trip: record count, total, mean and maximum delay, and its distinct reasons."""
     return reports.trip_delays(load_tables(spark, root))
 
 
 def vehicle_current_location(spark: SparkSession, root: str) -> DataFrame:
+    """Latest GPS position of each vehicle with its trip, route and nearby stop names."""
     return reports.vehicle_current_location(load_tables(spark, root))
 
 
 def ticket_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticket with price, status, route and boarding and alighting stop names."""
     return reports.ticket_details(load_tables(spark, root))
 
 
 def revenue_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket revenue per route, a ticket counted once per payment row."""
     return reports.revenue_by_route(load_tables(spark, root), olap.REFERENCE)
 
 
 def revenue_by_route_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket revenue per route, each ticket counted once."""
     return reports.revenue_by_route(load_tables(spark, root), olap.CORRECTED)
 
 
 def vehicle_occupancy_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle with load readings: mean and maximum passengers and reading count."""
     return reports.vehicle_occupancy_stats(load_tables(spark, root))
 
 
 def upcoming_trips_by_stop(spark: SparkSession, root: str, as_of: datetime = REPORTING_MOMENT) -> DataFrame:
+    """Departure board of all stops: today's active trips from now on, with minutes to go."""
     return reports.upcoming_trips_by_stop(load_tables(spark, root), as_of)
 
 
 def fuel_consumption(spark: SparkSession, root: str, as_of: datetime = REPORTING_MOMENT) -> DataFrame:
+    """Per vehicle: refuels, fuel and cost totals and means, last refuel, and the last 30 days."""
     return reports.fuel_consumption(load_tables(spark, root), as_of)
 
 
@@ -74,10 +84,12 @@ def expire_tickets(spark: SparkSession, root: str, as_of: datetime = REPORTING_M
 
 
 def require_active_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    """Trips whose known vehicle is not ACTIVE, which the write rule would reject."""
     db = load_tables(spark, root)
     return rules.require_active_vehicle(db, db.trip)
 
 
 def delay_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """One pending delay notice per delay record and distinct valid ticket holder."""
     db = load_tables(spark, root)
     return rules.delay_notifications(db.unique("delay_log"), db.ticket)
