@@ -74,6 +74,24 @@ def test_results_do_not_depend_on_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sketch_demand_against_exact(spark, folder):
+    """Sketch counts are exact below 100 trips and within 5% elsewhere;
+    boardings, loads and keys equal the exact cube."""
+    db = load_tables(spark, sf_dir(folder))
+    keys = ["grouping_id", "stop_id", "stop_name", "month", "hour_of_day", "day_type"]
+    exact = {tuple(r[k] for k in keys): r for r in olap.stop_demand(db).collect()}
+    approx = olap.stop_demand_approx(db).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[tuple(r[k] for k in keys)]
+        assert (r.total_boardings, r.avg_passengers_at_stop) == (e.total_boardings, e.avg_passengers_at_stop)
+        if e.total_trips_through < 100:
+            assert r.total_trips_through == e.total_trips_through
+        else:
+            assert abs(r.total_trips_through - e.total_trips_through) <= 0.05 * e.total_trips_through
+
+
 def test_cube_grand_total_equals_fact_totals(spark):
     db = load_tables(spark, sf_dir("sf0.001"))
     fact = olap.fact_transport(db, "corrected")
