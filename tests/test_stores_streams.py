@@ -71,6 +71,33 @@ def test_quarantine_accounts_for_every_row(spark, folder):
         assert clean.count() == clean.distinct().count()
 
 
+_KIND = {"not_null": 0, "length": 0, "primary_key": 1, "fk": 2, "pattern": 3, "domain": 4, "range": 5}
+
+
+@pytest.mark.parametrize("folder", [SMALL, "odd"])
+def test_quarantine_reason_is_first_audited_rule(spark, folder):
+    """Outside key clashes, a quarantined row's reason is its first rule in the
+    audit, kinds in order and names ascending within a kind."""
+    db = load_tables(spark, sf_dir(folder))
+    audit = {}
+    for r in integrity.validate(db, list(TABLES_CHECKED)).collect():
+        audit.setdefault((r.table_name, r.row_key), []).append(r.rule)
+    for name in ("trip", "ticket", "payment", "fuel_log"):
+        _, bad = integrity.quarantine(db, name)
+        for r in bad.filter(F.col("reason") != "duplicate_row").collect():
+            rules_found = [x for x in audit[(name, r.row_key)] if x != "primary_key"]
+            if "primary_key" in audit[(name, r.row_key)] and not rules_found:
+                continue
+            first = min(rules_found, key=lambda x: (_KIND[x.split(":")[0]], x))
+            assert r.reason in (first, "primary_key"), (name, r.row_key, r.reason, first)
+            if r.reason != "primary_key":
+                assert r.reason == first
+
+
+TABLES_CHECKED = ("route", "stops", "vehicle", "shape_point", "trip", "stop_time", "ticket", "payment",
+                  "delay_log", "capacity_log", "vehicle_log", "fuel_log")
+
+
 def _split_feed(spark, df, folder, parts):
     """Write ``df`` into ``folder`` as ``parts`` files, one append per file."""
     ordered = df.withColumn("_pos", F.monotonically_increasing_id()).repartitionByRange(parts, "_pos") \
