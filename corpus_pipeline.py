@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramline.llm.decontamination import drop_leaks
 from tramline.llm.packing import pack_documents, tokenizer_path
@@ -33,7 +34,7 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return drop_repeats(docs)
+    return drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
