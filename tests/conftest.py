@@ -4,7 +4,8 @@ from tramline.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    session = build_session("local[4]", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     yield session
     session.stop()

@@ -6,8 +6,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import sf_dir
 from tests.tables import AS_OF, frame, make_db, one_trip_world
+from tramline.functions.status import occupancy_recommendation, schedule_status
 from tramline.operators import maps, olap, operations, reports, rules
+from tramline.plans.stores import write_clustered_tables
+from tramline.sources.tables import SchemaMismatch, load_tables
 
 
 def _one(df):
@@ -352,3 +356,35 @@ def test_route_geometry_of_unused_shape(spark):
     r = _one(maps.route_geometries(make_db(spark, shape_point=pts)))
     assert (r.route_id, r.route_name, r.trip_count) == (None, "Route SH1", 0)
     assert [float(p[0]) for p in r.points] == [1.0, 2.0, 5.0]
+
+
+def test_ids_of_a_large_batch_are_distinct_and_without_gaps(spark):
+    rows = spark.range(3_000_000).select(F.hash("id").alias("request_seq"), F.repeat(F.lit("x"), 20).alias("payload"))
+    existing = spark.createDataFrame([(41,)], "row_id long")
+    ids = operations.assign_ids(existing, rows, "row_id")
+    assert ids.agg(F.count_distinct("row_id"), F.min("row_id"), F.max("row_id")).first() == (3_000_000, 42, 3_000_041)
+
+
+def test_means_on_a_threshold_take_the_lower_class(spark):
+    # Binary fractions put these sums of thirds and sevenths above the whole number they stand for.
+    noisy = spark.createDataFrame([(10.000000000000002, 60.00000000000001, 75.00000000000001, 90.00000000000001)], "d double, a double, b double, c double")
+    got = noisy.select(schedule_status("d"), *[occupancy_recommendation(x) for x in "abc"]).first()
+    assert tuple(got) == ("MODERATE", "OK", "MONITOR", "INCREASE_FREQUENCY")
+
+
+def test_vehicle_log_copies_are_ordered_in_every_file(spark, tmp_path):
+    write_clustered_tables(spark, sf_dir("sf0.001"), str(tmp_path))
+    files = [f for f in spark.read.parquet(f"{tmp_path}/vehicle_log.parquet").inputFiles()]
+    assert files
+    for file in files[:20]:
+        rows = [(r.vehicle_id, -r.recorded_at.timestamp()) for r in spark.read.parquet(file).coalesce(1).select("vehicle_id", "recorded_at").collect()]
+        assert rows == sorted(rows)
+
+
+def test_a_replaced_file_is_checked_again(spark, tmp_path):
+    routes = load_tables(spark, sf_dir("sf0.001")).route
+    routes.write.parquet(f"{tmp_path}/route.parquet")
+    assert load_tables(spark, str(tmp_path)).route.count()
+    routes.drop("route_name").write.mode("overwrite").parquet(f"{tmp_path}/route.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_tables(spark, str(tmp_path)).route

@@ -15,16 +15,21 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
+def measured(x: Column | str) -> Column:
+    """A mean as it is compared with a threshold: without the last digits, where binary fractions put an exact 10 above 10."""
+    return F.round(_c(x), 9)
+
+
 def schedule_status(avg_delay: Column | str) -> Column:
     """Lateness class of an average delay in minutes."""
-    d = _c(avg_delay)
+    d = measured(avg_delay)
     return (F.when(d > 15, "CRITICAL").when(d > 10, "PROBLEMATIC")
             .when(d > 5, "MODERATE").otherwise("OK"))
 
 
 def occupancy_recommendation(avg_occupancy: Column | str) -> Column:
     """Capacity advice from an average occupancy percentage."""
-    o = _c(avg_occupancy)
+    o = measured(avg_occupancy)
     return (F.when(o > 90, "URGENT").when(o > 75, "INCREASE_FREQUENCY")
             .when(o > 60, "MONITOR").otherwise("OK"))
 
@@ -32,14 +37,14 @@ def occupancy_recommendation(avg_occupancy: Column | str) -> Column:
 def demand_status(trips: Column | str, boardings: Column | str, avg_load: Column | str) -> Column:
     """Stop demand class: few trips with many boardings call for a new route,
     a handful of busy trips for a higher frequency."""
-    t, b, a = _c(trips), _c(boardings), _c(avg_load)
+    t, b, a = _c(trips), _c(boardings), measured(avg_load)
     return (F.when((t < 5) & (b > 100), "NEW_ROUTE_NEEDED")
             .when(t.between(5, 10) & (a > 40), "HIGHER_FREQUENCY_NEEDED")
             .otherwise("OK"))
 
 
 def final_recommendation(avg_occupancy: Column | str, avg_delay: Column | str) -> Column:
-    o, d = _c(avg_occupancy), _c(avg_delay)
+    o, d = measured(avg_occupancy), measured(avg_delay)
     return (F.when((o > 90) & (d > 10), "FULL_REVISION")
             .when(o > 90, "INCREASE_FREQUENCY")
             .when(d > 10, "ADJUST_SCHEDULE")

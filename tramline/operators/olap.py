@@ -28,6 +28,7 @@ from ..functions.calendar import day_type, hour_of_day, time_slot
 from ..functions.status import (
     demand_status,
     final_recommendation,
+    measured,
     occupancy_recommendation,
     schedule_status,
     shift_status,
@@ -239,7 +240,7 @@ def overcrowding_analysis(fact: DataFrame) -> DataFrame:
 
 
 def _recommend(df: DataFrame) -> DataFrame:
-    return (df.filter((F.col("avg_occupancy") > 60) | (F.col("avg_delay") > 5))
+    return (df.filter((measured("avg_occupancy") > 60) | (measured("avg_delay") > 5))
             .select("route_name", "hour_of_day", "day_type", "avg_occupancy",
                     "occupancy_recommendation", "delay_recommendation", "avg_delay",
                     final_recommendation("avg_occupancy", "avg_delay").alias("final_recommendation")))

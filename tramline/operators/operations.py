@@ -83,20 +83,23 @@ def resolve_conflicts(requests: DataFrame, key: list[str], own_failure: Column,
 
 
 def assign_ids(existing: DataFrame, rows: DataFrame, id_col: str, order_col: str = "request_seq",
-               buckets: int = 64, existing_col: str | None = None) -> DataFrame:
+               buckets: int | None = None, existing_col: str | None = None) -> DataFrame:
     """Give ``rows`` distinct ids (column ``id_col``) above the current maximum
     of ``existing`` (column ``existing_col``, default ``id_col``), in
     ``order_col`` order.
 
-    Rows are range-partitioned on the order column into buckets; each bucket
-    numbers its rows and adds the count of rows in earlier buckets (a table of
-    ``buckets`` rows), so no single task ever numbers the whole batch.
+    Rows are range-partitioned on the order column into buckets (as many as the
+    session has shuffle partitions); each bucket numbers its rows and adds the
+    count of rows in earlier buckets, so no single task ever numbers the whole
+    batch. The bucketed rows are stored first: range bounds come from a sample,
+    so computing them twice could put a row into two different buckets.
     """
+    buckets = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The current maximum enters as bucket -1, so each bucket's running offset
     # starts above it.
     base = existing.agg(F.coalesce(F.max(existing_col or id_col), F.lit(0)).cast("long").alias("_size")) \
         .select(F.lit(-1).alias("_bucket"), "_size")
-    ranged = rows.repartitionByRange(buckets, order_col).withColumn("_bucket", F.spark_partition_id())
+    ranged = materialize(rows.repartitionByRange(buckets, order_col).withColumn("_bucket", F.spark_partition_id()))
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).cast("long").alias("_size"))
     offsets = (sizes.unionByName(base)
                .select("_bucket", (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"))
@@ -317,7 +320,7 @@ def ticket_prices(fares: DataFrame, discounts: DataFrame, requests: DataFrame, a
         pct = F.when(F.col("discount_id").isNull(), F.lit(0)).when(current, F.col("_pct"))
     else:
         started = F.col("_from").isNull() | (F.col("_from") <= today)
-        pct = F.when(F.col("discount_id").isNotNull() & current & started, F.col("_pct")).otherwise(F.lit(0))
+        pct = F.coalesce(F.when(current & started, F.col("_pct")), F.lit(0))
     pct = pct.cast("decimal(5,2)")
     price = F.round(F.col("_fare") * (F.lit(100) - pct) / F.lit(100), 2).cast("decimal(8,2)")
     return r.select(*requests.columns, price.alias("price"))

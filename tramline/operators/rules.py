@@ -82,9 +82,10 @@ def delay_notifications(delays: DataFrame, tickets: DataFrame,
 
 def driver_double_bookings(existing: DataFrame, rows: DataFrame, id_col: str = "driver_schedule_id") -> DataFrame:
     """New roster rows rejected because another row (of the table or the batch)
-    with a different id has the same driver and date. NULL dates never clash."""
+    with a different id has the same driver and date. A row without an id differs
+    from every other. NULL dates never clash."""
     key = ["driver_id", "schedule_date"]
     pool = (existing.select(id_col, *key).unionByName(rows.select(id_col, *key))
             .filter(F.col("schedule_date").isNotNull()))
-    per_key = pool.groupBy(*key).agg(F.count_distinct(id_col).alias("ids"))
+    per_key = pool.groupBy(*key).agg((F.count_distinct(id_col) + F.count_if(F.col(id_col).isNull())).alias("ids"))
     return rows.join(per_key.filter(F.col("ids") > 1), key, "left_semi")

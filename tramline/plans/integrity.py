@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import integrity
+from ..session import output_dir
 from ..sources.schemas import OPERATIONAL_TABLES
+from ..sources.snapshots import snapshot_path, write_snapshot
 from ..sources.tables import load_tables, typed_row_counts
 
 # The tables with activity rows that the quarantine splits.
@@ -54,5 +56,7 @@ def check_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_all(spark: SparkSession, root: str) -> DataFrame:
-    """Every violation of every table, once per (table, rule, row key)."""
-    return integrity.validate(load_tables(spark, root), OPERATIONAL_TABLES)
+    """Every violation of every table, once per (table, rule, row key), as stored for later jobs."""
+    out = output_dir(spark, "violations", root)
+    write_snapshot(integrity.validate(load_tables(spark, root), OPERATIONAL_TABLES), out, "violations")
+    return spark.read.parquet(snapshot_path(out, "violations"))

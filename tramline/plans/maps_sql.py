@@ -76,8 +76,8 @@ WITH g AS ({ROUTE_GEOMETRIES}),
 p AS (SELECT route_id, avg(avg_occupancy_pct) AS avg_occupancy, avg(avg_delay_min) AS avg_delay
       FROM ({FACT_TRANSPORT}) GROUP BY route_id)
 SELECT g.*, p.avg_occupancy::DOUBLE AS avg_occupancy, p.avg_delay::DOUBLE AS avg_delay,
-       CASE WHEN p.avg_occupancy > 90 AND p.avg_delay > 10 THEN 'FULL_REVISION'
-            WHEN p.avg_occupancy > 90 THEN 'INCREASE_FREQUENCY' WHEN p.avg_delay > 10 THEN 'ADJUST_SCHEDULE'
+       CASE WHEN round(p.avg_occupancy, 9) > 90 AND round(p.avg_delay, 9) > 10 THEN 'FULL_REVISION'
+            WHEN round(p.avg_occupancy, 9) > 90 THEN 'INCREASE_FREQUENCY' WHEN round(p.avg_delay, 9) > 10 THEN 'ADJUST_SCHEDULE'
             ELSE 'NO_URGENT_ACTION' END AS recommendation
 FROM g LEFT JOIN p USING (route_id)
 """

@@ -9,9 +9,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import olap, reports, rules
-from ..sources.tables import load_tables
+from ..session import output_dir
+from ..sources.snapshots import write_snapshot
+from ..sources.tables import load_tables, table_path
 
 # The moment the delivered extract describes; reports "as of now" use it.
 REPORTING_MOMENT = datetime(2024, 2, 15, 8, 0, 0)
@@ -79,8 +82,18 @@ def guard_vehicle_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expire_tickets(spark: SparkSession, root: str, as_of: datetime = REPORTING_MOMENT) -> DataFrame:
-    """Tickets the expiry rule changes over the whole ticket table."""
-    return rules.expired_ticket_changes(load_tables(spark, root).ticket, as_of)
+    """Store the ticket table with stale tickets expired; returns the tickets that changed."""
+    tickets = load_tables(spark, root).ticket
+    write_snapshot(rules.expire_tickets(tickets, as_of), output_dir(spark, "expired_tickets", root), "ticket")
+    return rules.expired_ticket_changes(tickets, as_of)
+
+
+def tickets_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Every ticket of a known type with the type's name."""
+    types = (spark.read.parquet(table_path(root, "lookup")).filter("kind = 'ticket_type'")
+             .select("ticket_type_id", F.col("name").alias("ticket_type")))
+    return load_tables(spark, root).ticket.join(types, "ticket_type_id").select(
+        "ticket_id", "passenger_id", "trip_id", "ticket_type", "price", "status", "purchase_date")
 
 
 def require_active_vehicle(spark: SparkSession, root: str) -> DataFrame:

@@ -134,3 +134,8 @@ SELECT d.delay_id, h.passenger_id, d.trip_id, 'DELAY' AS notification_type, 'PEN
        'Возењето доцни ' || d.delay_minutes || ' мин. Причина: ' || d.delay_reason AS message
 FROM (SELECT DISTINCT * FROM delay_log) d JOIN h USING (trip_id)
 """
+
+TICKETS_BASIC = """
+SELECT t.ticket_id, t.passenger_id, t.trip_id, l.name AS ticket_type, t.price, t.status, t.purchase_date
+FROM lookup l JOIN ticket t ON t.ticket_type_id = l.ticket_type_id WHERE l.kind = 'ticket_type'
+"""

@@ -30,7 +30,7 @@ def build_olap_layer(spark: SparkSession, root: str, out: str | None = None) ->
     The trip fact is stored first; the cubes, rollups and recommendations read
     the stored fact. Returns one row per stored dataset with its row count.
     """
-    out = out or output_dir(spark, "olap_layer")
+    out = out or output_dir(spark, "olap_layer", root)
     db = load_tables(spark, root)
     write_snapshot(time_dimension(spark), out, "time_dimension")
     write_snapshot(olap.fact_transport(db, olap.REFERENCE), out, "fact_transport")
@@ -51,7 +51,7 @@ def build_olap_layer(spark: SparkSession, root: str, out: str | None = None) ->
 def refresh_materialized_reports(spark: SparkSession, root: str, out: str | None = None,
                                  as_of: datetime = REPORTING_MOMENT) -> DataFrame:
     """Rebuild the stored operational reports; the fuel window is frozen at ``as_of``."""
-    out = out or output_dir(spark, "materialized_reports")
+    out = out or output_dir(spark, "materialized_reports", root)
     db = load_tables(spark, root)
     return store_all(spark, out, {
         "fuel_consumption": reports.fuel_consumption(db, as_of),
@@ -68,7 +68,7 @@ def json_documents(df: DataFrame) -> DataFrame:
 
 def export_map_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the stop status map, the per-stop demand profiles and the route map as JSON lines."""
-    out = out or output_dir(spark, "map_datasets")
+    out = out or output_dir(spark, "map_datasets", root)
     db = load_tables(spark, root)
     demand_dir = f"{out}/_work"
     write_snapshot(olap.stop_demand(db, olap.REFERENCE), demand_dir, "stop_demand")
@@ -104,7 +104,7 @@ def write_clustered_tables(spark: SparkSession, root: str, out: str | None = Non
     key, so a hot day or passenger is split across files rather than landing
     in one task. Copies go to a new folder; the input is never overwritten.
     """
-    out = out or output_dir(spark, "clustered_tables")
+    out = out or output_dir(spark, "clustered_tables", root)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     db = load_tables(spark, root)
     trip = db.trip.repartitionByRange(n, "trip_date", "status").sortWithinPartitions("status", "trip_date")
@@ -113,7 +113,7 @@ def write_clustered_tables(spark: SparkSession, root: str, out: str | None = Non
     day = F.to_date("recorded_at").alias("recorded_day")
     vehicle_log = (db.vehicle_log.withColumn("recorded_day", day)
                    .repartitionByRange(n, "recorded_day", "vehicle_id", F.desc("recorded_at"))
-                   .sortWithinPartitions("vehicle_id", F.desc("recorded_at")))
+                   .sortWithinPartitions("recorded_day", "vehicle_id", F.desc("recorded_at")))
     write_snapshot(trip, out, "trip")
     write_snapshot(stop_time, out, "stop_time")
     write_snapshot(ticket, out, "ticket")
@@ -136,7 +136,7 @@ def quarantine_invalid_rows(spark: SparkSession, root: str, out: str | None = No
 
     Returns the quarantine (table_name, row_key, reason), read back from storage.
     """
-    out = out or output_dir(spark, "quarantine")
+    out = out or output_dir(spark, "quarantine", root)
     db = load_tables(spark, root)
     bad_parts = []
     for name in ACTIVITY_TABLES:

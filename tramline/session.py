@@ -7,8 +7,8 @@ laptop and on a large cluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,28 +50,18 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored snapshots.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh private folder; a cluster session without it is an
-    error, because a machine-local folder is not visible to other executors.
+    It is ``spark.checkpoint.dir``, or else a folder in the warehouse, which a
+    cluster shares as well. Sessions with the same settings share the folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-    if found:
-        return found.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="tramline-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def materialize(df):
@@ -85,14 +75,14 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
+def output_dir(spark: SparkSession, job: str, source: str = "") -> str:
     """A folder for one job's outputs inside the shared folder.
 
-    Jobs whose results are snapshots replaced on each run use a stable path;
-    jobs that must not collide with concurrent runs pass a ``run_id``.
+    Runs over the same ``source`` (an input folder, or the id of a single run)
+    share it, so that a rerun replaces its outputs; others don't touch them.
     """
-    base = f"{shared_dir(spark)}/tramline/{job}"
-    return f"{base}/{run_id}" if run_id else base
+    name = f"{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}" if source else job
+    return f"{shared_dir(spark)}/tramline/{name}"
 
 
 def new_run_id() -> str:

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from .schemas import OPERATIONAL_TABLES, TABLES
 
-_VERIFIED: set[tuple[str, str]] = set()
-
 
 class SchemaMismatch(ValueError):
     """A file lacks a declared column or holds it in another type."""
@@ -30,8 +28,6 @@ def verify_schema(spark: SparkSession, path: str, name: str, fmt: str = "parquet
 
     Only file metadata is read. Extra columns are allowed and ignored.
     """
-    if (path, fmt) in _VERIFIED:
-        return
     found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
     problems = []
     for col in TABLES[name].columns:
@@ -42,7 +38,6 @@ def verify_schema(spark: SparkSession, path: str, name: str, fmt: str = "parquet
                             f"declared {col.dtype.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
-    _VERIFIED.add((path, fmt))
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
@@ -127,13 +122,15 @@ def from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
 
 def typed_row_counts(spark: SparkSession, root: str, fmt: str = "parquet",
                      names: tuple[str, ...] = OPERATIONAL_TABLES) -> DataFrame:
-    """Read each table with its declared schema and count its rows.
+    """Read each table with its declared schema, register it as a view of its name and count its rows.
 
     The counts are computed by one Spark job over the union of the scans; each
     scan reads no column at all, only row-group metadata where the format
     allows it.
     """
     db = load_tables(spark, root, fmt)
+    for n in names:
+        db[n].createOrReplaceTempView(n)
     parts = [db[n].groupBy().agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     out = parts[0]

@@ -9,6 +9,7 @@ restart overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,8 +83,10 @@ def _seen_keys(spark: SparkSession, out: str, key: list[str], batch_id: int) ->
     """
     try:
         seen = spark.read.parquet(f"{out}/_seen")
-    except Exception:  # the folder does not exist before the first batch
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # the folder does not exist before the first batch
     return seen.filter(F.col("batch") < batch_id).select(*key, F.col("_fp").alias("_seen_fp"))
 
 
