@@ -29,7 +29,7 @@ from .runs import SEPARATOR, repeated_spans
 LEAST = 200  # bytes of a repeated string
 ANCHOR = 64
 PIECE = 1 << 20  # strings of a text whose anchors are found at once
-BLOCK = 2 << 20  # bytes that are indexed together; a larger group is indexed alone
+BLOCK = 1 << 20  # bytes that are indexed together; a larger group is indexed alone
 BITMAP_BUCKETS = 4096  # of 32,768 bits each: 16 MB
 
 SPANS = "array<struct<first:int,last:int>>"
@@ -144,14 +144,14 @@ def passage_spans(docs: DataFrame, bitmap: np.ndarray, least: int = LEAST) -> Da
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[int, bytes]] = []
-            for text in _encoded(batch.column("text")):
-                for anchors, starts, ends, _ in passages(text, least):
-                    ok = _in_bitmap(bitmap, anchors)
-                    found += [(a, text[s:e]) for a, s, e in zip(anchors[ok].tolist(), starts[ok].tolist(), ends[ok].tolist())]
-            if found:
-                anchors, texts = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array(anchors, pa.int64()), pa.array(texts, pa.binary())], ["anchor", "passage"])
+            for first in range(0, batch.num_rows, 500):
+                found: list[tuple[int, bytes]] = []
+                for text in _encoded(batch.column("text").slice(first, 500)):
+                    for anchors, starts, ends, _ in passages(text, least):
+                        ok = _in_bitmap(bitmap, anchors)
+                        found += [(a, text[s:e]) for a, s, e in zip(anchors[ok].tolist(), starts[ok].tolist(), ends[ok].tolist())]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.binary()))], ["anchor", "passage"])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(block: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
@@ -176,11 +176,12 @@ def passage_spans(docs: DataFrame, bitmap: np.ndarray, least: int = LEAST) -> Da
 
 
 def mark_repeats(docs: DataFrame, least: int = LEAST, text: str = "text") -> DataFrame:
-    """Add ``repeats`` and ``unrepeated`` to each row of ``docs``.
+    """Add ``repeats``, ``unrepeated`` and ``unrepeated_text`` to each row of ``docs``.
 
     ``repeats`` are the maximal spans (``first``, and ``last`` excluded, in bytes of the UTF-8
     text) that strings of ``least`` bytes cover which start at another place too, in the same
-    document or any other. ``unrepeated`` holds the remaining bytes. All copies are marked.
+    document or any other. ``unrepeated`` holds the remaining bytes and ``unrepeated_text`` their
+    text, without letters that a cut has split. All copies are marked.
 
     Matches never cross documents. Null texts count as empty; those under ``least`` bytes have
     no repeats. Repeated rows repeat each other. Columns of ``docs`` with the names of the
@@ -188,7 +189,7 @@ def mark_repeats(docs: DataFrame, least: int = LEAST, text: str = "text") -> Dat
     """
     if least < ANCHOR:
         raise ValueError(f"repeats of less than {ANCHOR} bytes have no anchor")
-    own = docs.select(*[c for c in docs.columns if c not in ("repeats", "unrepeated")])
+    own = docs.select(*[c for c in docs.columns if c not in ("repeats", "unrepeated", "unrepeated_text")])
     texts = docs.select(F.col(text).alias("text")).dropna()
     bitmap = repeated_anchors(texts, least)
     spans = passage_spans(texts, bitmap, least)
@@ -211,7 +212,7 @@ def mark_repeats(docs: DataFrame, least: int = LEAST, text: str = "text") -> Dat
         "key_a", "key_b", (F.col("start") + F.col("s.first")).alias("first"), (F.col("start") + F.col("s.last")).alias("last"))
     by_text = placed.distinct().groupBy("key_a", "key_b").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
 
-    @F.pandas_udf("spans array<struct<first:long,last:long>>, kept binary")
+    @F.pandas_udf("spans array<struct<first:long,last:long>>, kept binary, text string")
     def cut(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         spans_, kept = [], []
         for value, first, last in zip(texts, firsts, lasts):
@@ -222,7 +223,7 @@ def mark_repeats(docs: DataFrame, least: int = LEAST, text: str = "text") -> Dat
             found_, raw = merged(np.asarray(first), np.asarray(last)), value.encode("utf-8")
             spans_.append([{"first": a, "last": b} for a, b in found_])
             kept.append(b"".join(raw[a:b] for a, b in zip([0, *(y for _, y in found_)], [*(x for x, _ in found_), len(raw)])))
-        return pd.DataFrame({"spans": spans_, "kept": kept})
+        return pd.DataFrame({"spans": spans_, "kept": kept, "text": [k if k is None else k.decode("utf-8", "ignore") for k in kept]})
 
     # Texts without repeats don't pass through Python.
     marked = own.select("*", *[k.alias(f"_{n}") for k, n in zip(keys, ("a", "b"))]).join(
@@ -230,7 +231,8 @@ def mark_repeats(docs: DataFrame, least: int = LEAST, text: str = "text") -> Dat
     cutting: Column = cut(F.when(F.col("firsts").isNotNull(), F.col(text)), "firsts", "lasts")
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     return marked.withColumn("_cut", cutting).select(
-        *own.columns, F.col("_cut.spans").alias("repeats"), F.coalesce("_cut.kept", whole).alias("unrepeated"))
+        *own.columns, F.col("_cut.spans").alias("repeats"), F.coalesce("_cut.kept", whole).alias("unrepeated"),
+        F.coalesce(F.col("_cut.text"), F.col(text), F.lit("")).alias("unrepeated_text"))
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,9 +245,7 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings cut from ``text``; letters that a cut would split go too."""
-    decode = F.pandas_udf(lambda s: s.map(lambda b: bytes(b).decode("utf-8", "ignore")), "string")
-    # Only texts with a cut pass through Python.
-    left = F.coalesce(decode(F.when(F.size("repeats") > 0, F.col("unrepeated")).otherwise(F.lit(b""))), F.lit(""))
-    text = F.when(F.size("repeats") > 0, left).otherwise(F.col("text"))
-    return mark_repeats(docs).withColumn("text", text).select(*docs.columns)
+    """``docs`` with repeated strings cut from ``text``; null texts become empty."""
+    # Other columns may have the names of the added ones, so the documents travel whole.
+    whole = docs.select(F.struct(*docs.columns).alias("_document"), "text")
+    return mark_repeats(whole).select(*[F.col("unrepeated_text").alias("text") if c == "text" else F.col(f"_document.`{c}`").alias(c) for c in docs.columns])

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 1_000_000  # some 200 MB; beyond that the store starts anew
+KEPT_WORDS = 200_000  # some 40 MB, which a worker keeps through later stages; beyond that the store starts anew
 
 # Between a letter or digit and punctuation other than an apostrophe, every pattern of word_bpe parts the text.
 _BEFORE_PUNCTUATION = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])")
