@@ -178,20 +178,23 @@ def check_primary_keys(db: Tables, table_names) -> DataFrame:
 
     All tables' keys are counted in a single aggregation: each row
     contributes (table, key parts as text, NULL kept as NULL), so one shuffle
-    serves every table and partial aggregation collapses repeats early.
+    serves every table and partial aggregation collapses repeats early. Only
+    repeated keys are written out as ``row_key``.
     """
     parts = []
     for name in table_names:
         t = TABLES[name]
         k = [F.col(c).cast("string") for c in t.key] + [F.lit(None).cast("string")] * (2 - len(t.key))
-        parts.append(db[name].select(F.lit(name).alias("table_name"), k[0].alias("k1"), k[1].alias("k2"),
-                                     row_key(t).alias("row_key")))
+        parts.append(db[name].select(F.lit(name).alias("table_name"), k[0].alias("k1"), k[1].alias("k2")))
     if not parts:
         return _empty(db, VIOLATION_COLUMNS + ["rows"], ["string"] * 3 + ["bigint"])
+    first, second = (F.coalesce(k, F.lit("")) for k in ("k1", "k2"))
+    in_two_parts = F.col("table_name").isin([n for n in table_names if len(TABLES[n].key) > 1])
     return (_union(parts).groupBy("table_name", "k1", "k2")
-            .agg(F.count(F.lit(1)).alias("rows"), F.first("row_key").alias("row_key"))
+            .agg(F.count(F.lit(1)).alias("rows"))
             .filter(F.col("rows") > 1)
-            .select("table_name", F.lit("primary_key").alias("rule"), "row_key",
+            .select("table_name", F.lit("primary_key").alias("rule"),
+                    F.when(in_two_parts, F.concat_ws("|", first, second)).otherwise(first).alias("row_key"),
                     F.col("rows").cast("long").alias("rows")))
 
 

@@ -95,24 +95,20 @@ def _ticket_totals(db: Tables) -> DataFrame:
 
 
 def _delay_totals(db: Tables) -> DataFrame:
-    return (db.unique("delay_log")
+    return (db.unique("delay_log", "trip_id", "delay_minutes")
             .groupBy("trip_id")
             .agg(F.count(F.lit(1)).alias("n_delays"),
                  F.sum("delay_minutes").alias("delay_sum"),
                  F.avg("delay_minutes").alias("delay_avg")))
 
 
-def _reading_totals(db: Tables, trips: DataFrame) -> DataFrame:
-    """Per trip: readings, and occupancy of each reading against the trip's vehicle."""
-    readings = db.unique("capacity_log").select("trip_id", "passenger_count")
-    cap = trips.select("trip_id", "capacity")
-    occ = F.when(F.col("capacity") != 0,
-                 F.lit(100.0) * F.col("passenger_count") / F.col("capacity"))
-    return (readings.join(cap, "trip_id")
+def _reading_totals(db: Tables) -> DataFrame:
+    return (db.unique("capacity_log", "trip_id", "passenger_count")
             .groupBy("trip_id")
             .agg(F.count(F.lit(1)).alias("n_readings"),
-                 F.avg(occ).alias("occ_avg"),
-                 F.max(occ).alias("occ_max")))
+                 F.sum("passenger_count").alias("load_sum"),
+                 F.count("passenger_count").alias("load_n"),
+                 F.max("passenger_count").alias("load_max")))
 
 
 def fact_transport(db: Tables, semantics: str = REFERENCE) -> DataFrame:
@@ -124,11 +120,13 @@ def fact_transport(db: Tables, semantics: str = REFERENCE) -> DataFrame:
     ``corrected`` reports each child table's own totals.
     """
     _check_semantics(semantics)
-    trips = _trip_frame(db)
-    f = (trips
+    f = (_trip_frame(db)
          .join(_ticket_totals(db), "trip_id", "left")
          .join(_delay_totals(db), "trip_id", "left")
-         .join(_reading_totals(db, trips), "trip_id", "left"))
+         .join(_reading_totals(db), "trip_id", "left"))
+    has_room = F.col("capacity") > 0
+    occ_avg = F.when(has_room & (F.col("load_n") > 0), F.lit(100.0) * F.col("load_sum") / F.col("load_n") / F.col("capacity"))
+    occ_max = F.when(has_room, F.lit(100.0) * F.col("load_max") / F.col("capacity"))
     t = F.coalesce(F.col("n_tickets"), F.lit(0)).cast("long")
     if semantics == REFERENCE:
         passengers = t * at_least_one(F.col("n_delays")) * at_least_one(F.col("n_readings"))
@@ -152,8 +150,8 @@ def fact_transport(db: Tables, semantics: str = REFERENCE) -> DataFrame:
         revenue.cast("decimal(20,2)").alias("revenue"),
         F.coalesce(delay_total, F.lit(0)).cast("long").alias("total_delay_min"),
         F.coalesce(F.col("delay_avg"), F.lit(0.0)).cast("double").alias("avg_delay_min"),
-        F.coalesce(F.col("occ_avg"), F.lit(0.0)).cast("double").alias("avg_occupancy_pct"),
-        F.coalesce(F.col("occ_max"), F.lit(0.0)).cast("double").alias("max_occupancy_pct"),
+        F.coalesce(occ_avg, F.lit(0.0)).cast("double").alias("avg_occupancy_pct"),
+        F.coalesce(occ_max, F.lit(0.0)).cast("double").alias("max_occupancy_pct"),
     )
 
 
@@ -293,7 +291,7 @@ def ride_shift_detection(db: Tables, semantics: str = REFERENCE) -> DataFrame:
              .filter(F.col("route_id").isNotNull() & F.col("trip_date").isNotNull()
                      & F.col("hour_of_day").isNotNull()))
     slot = ["route_id", "trip_date", "hour_of_day"]
-    delays = (db.unique("delay_log").select("trip_id", "delay_minutes")
+    delays = (db.unique("delay_log", "trip_id", "delay_minutes")
               .groupBy("trip_id").agg(F.sum("delay_minutes").alias("d_sum"),
                                       F.count("delay_minutes").alias("d_n")))
     tickets = (db.ticket.filter(counted_ticket()).groupBy("trip_id")
@@ -352,7 +350,8 @@ def _demand_calls(db: Tables, semantics: str) -> DataFrame:
     calls = (db.stop_time.select("trip_id", "stop_id", "stop_vt",
                                  hour_of_day("departure_time").alias("hour_of_day"))
              .join(trips, "trip_id"))
-    readings = db.unique("capacity_log")
+    place = () if semantics == REFERENCE else ("stop_id", "stop_vt")
+    readings = db.unique("capacity_log", "trip_id", "passenger_count", *place)
     if semantics == REFERENCE:
         stops = db.stops.select("stop_id", "stop_name", F.col("vehicle_type_id").alias("k_vt"))
         tix = db.ticket.groupBy("trip_id").agg(F.count(F.lit(1)).alias("a"))

@@ -76,7 +76,7 @@ def ordered_timetable(db: Tables) -> DataFrame:
 
 def trip_delays(db: Tables) -> DataFrame:
     """Per trip with delay records: counts, total, mean, maximum and distinct reasons."""
-    delays = db.unique("delay_log")
+    delays = db.unique("delay_log", "trip_id", "delay_minutes", "delay_reason")
     per_trip = (delays.groupBy("trip_id")
                 .agg(F.count(F.lit(1)).alias("total_delay_records"),
                      F.sum("delay_minutes").cast("long").alias("total_delay_minutes"),
@@ -103,6 +103,26 @@ _PING_FIELDS = ("recorded_at", "vehicle_log_id", "trip_id", "route_name", "latit
                 "current_stop_vt", "next_stop_id", "next_stop_vt", "distance_to_next_stop_m")
 
 
+def _routed_trips(db: Tables) -> DataFrame:
+    return (db.trip.select("trip_id", "route_id")
+            .join(db.route.select("route_id", "route_name"), "route_id")
+            .select("trip_id", "route_name"))
+
+
+def last_moment_pings(db: Tables) -> DataFrame:
+    """The pings of each vehicle's last moment on a known trip: one, or a few that tie.
+
+    The moments come from three narrow columns, reduced per vehicle and trip
+    before they meet the trips, so the feed itself is neither sorted nor joined
+    to the trip table.
+    """
+    last = (db.vehicle_log.groupBy("vehicle_id", "trip_id").agg(F.max("recorded_at").alias("moment"))
+            .join(_routed_trips(db).select("trip_id"), "trip_id")
+            .groupBy(F.col("vehicle_id").alias("vehicle")).agg(F.max("moment").alias("moment")))
+    return db.vehicle_log.join(last, (F.col("vehicle_id") == F.col("vehicle"))
+                               & F.col("recorded_at").eqNullSafe(F.col("moment")), "left_semi")
+
+
 def latest_pings(pings: DataFrame, db: Tables) -> DataFrame:
     """Per vehicle, the latest candidate ping: latest ``recorded_at``, ties to
     the higher ``vehicle_log_id``.
@@ -112,11 +132,8 @@ def latest_pings(pings: DataFrame, db: Tables) -> DataFrame:
     which Spark aggregates partially before the shuffle, so a vehicle that
     sends a large share of all pings costs one row per task.
     """
-    trips = (db.trip.select("trip_id", "route_id")
-             .join(db.route.select("route_id", "route_name"), "route_id")
-             .select("trip_id", "route_name"))
     vehicles = db.vehicle.select("vehicle_id")
-    cand = (pings.join(vehicles, "vehicle_id", "left_semi").join(trips, "trip_id"))
+    cand = (pings.join(vehicles, "vehicle_id", "left_semi").join(_routed_trips(db), "trip_id"))
     return (cand.groupBy("vehicle_id")
             .agg(F.max(F.struct(*_PING_FIELDS)).alias("p"))
             .select("vehicle_id", "p.*"))
@@ -139,7 +156,7 @@ def locate_vehicles(latest: DataFrame, db: Tables) -> DataFrame:
 
 def vehicle_current_location(db: Tables) -> DataFrame:
     """Latest GPS position of each vehicle with trip, route and nearby stop names."""
-    return locate_vehicles(latest_pings(db.vehicle_log, db), db)
+    return locate_vehicles(latest_pings(last_moment_pings(db), db), db)
 
 
 def ticket_details(db: Tables) -> DataFrame:
@@ -194,7 +211,7 @@ def revenue_by_route(db: Tables, semantics: str = REFERENCE) -> DataFrame:
 
 def vehicle_occupancy_stats(db: Tables) -> DataFrame:
     """Per known vehicle with load readings (by the reading's own vehicle id)."""
-    per_vehicle = (db.unique("capacity_log").groupBy("vehicle_id")
+    per_vehicle = (db.unique("capacity_log", "vehicle_id", "passenger_count").groupBy("vehicle_id")
                    .agg(F.avg("passenger_count").alias("avg_passengers"),
                         F.max("passenger_count").alias("max_passengers"),
                         F.count(F.lit(1)).alias("records")))

@@ -105,4 +105,4 @@ def require_active_vehicle(spark: SparkSession, root: str) -> DataFrame:
 def delay_notifications(spark: SparkSession, root: str) -> DataFrame:
     """One pending delay notice per delay record and distinct valid ticket holder."""
     db = load_tables(spark, root)
-    return rules.delay_notifications(db.unique("delay_log"), db.ticket)
+    return rules.delay_notifications(db.unique("delay_log", "trip_id", "delay_minutes", "delay_reason"), db.ticket)

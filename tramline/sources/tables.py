@@ -95,9 +95,13 @@ class Tables(Mapping):
     def __contains__(self, name: object) -> bool:
         return name in self._frames
 
-    def unique(self, name: str) -> DataFrame:
-        """The table with whole repeated rows kept once (feeds deliver repeats)."""
-        return self[name].distinct()
+    def unique(self, name: str, *columns: str) -> DataFrame:
+        """The key and ``columns`` (default: all) of a feed, with repeated rows kept once (feeds deliver repeats).
+
+        Rows with one key are copies of each other, so no other column is needed to tell rows apart.
+        """
+        rows = self[name]
+        return (rows.select(*dict.fromkeys([*TABLES[name].key, *columns])) if columns else rows).distinct()
 
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
