@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -149,6 +150,30 @@ def test_toxic_stems_are_recognised_in_held_out_texts(spark):
     assert {r.toxicity for r in toxicity.score_toxicity(docs, none).collect()} == {0.5}
 
 
+def test_expressions_are_counted_by_group_over_many_pieces(monkeypatch):
+    monkeypatch.setattr(toxicity, "PIECE", 200)
+    rows = [(i % toxicity.GROUPS, t) for i, t in enumerate([prose(i, 40, "abc") for i in range(30)] + ODD)]
+    want, got = Counter(), Counter()
+    for group, text in rows:
+        for word in toxicity.folded(text).decode("latin-1").split():
+            for end in range(len(word) + 1):  # each letter, and the space after the word, with what stands before it
+                part = f" {word} "[max(end - toxicity.ORDER + 2, 0) : end + 2]
+                want[int.from_bytes(part.encode("latin-1"), "big"), group] += 1
+    batch = pa.RecordBatch.from_arrays([pa.array([g for g, _ in rows]), pa.array([t for _, t in rows])], ["group", "text"])
+    for part in toxicity._count(iter([batch.slice(0, 20), batch.slice(20)])):
+        for expression, *counts in zip(*[c.to_pylist() for c in part.columns]):
+            got.update({(expression, k): n for k, n in enumerate(counts) if n})
+    assert got == want
+    assert not list(toxicity._count(iter([])))
+
+
+def test_large_classes_are_sampled_and_small_ones_kept_whole(spark):
+    labels = spark.createDataFrame([(i, int(i % 20 == 0)) for i in range(4000)] * 2 + [(None, 1), (5000, None)], "doc_id long, toxic int")
+    kept = Counter(r.toxic for r in toxicity._labelled(labels, 400).collect())
+    assert kept[1] == 200 and 300 < kept[0] < 500
+    assert toxicity._labelled(labels.limit(0), 400).count() == 0
+
+
 def test_long_texts_are_scored_in_pieces(monkeypatch):
     text, model = prose(5, 3000), toxicity.ToxicityModel.from_counts(np.arange(97, 110, dtype=np.uint64), np.arange(13.0), np.arange(13.0)[::-1])
     whole = model.features([text, "a"])

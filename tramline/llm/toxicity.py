@@ -1,10 +1,10 @@
 """Toxicity scores from two Kneser-Ney language models, one for each class.
 
 Both models give the likelihood of each letter after up to five others of its word. The
-toxic model has counted toxic texts, the ordinary one the others. For rare expressions
-both fall back to the same counts: in how many places a letter follows a shorter beginning,
-over all texts. So the two differ only where a class has evidence of its own, and an
-inflected insult still counts by its stem.
+toxic model has counted texts labelled toxic, the ordinary one those labelled otherwise. For
+rare expressions both fall back to the same counts: in how many places a letter follows a
+shorter beginning, over all texts of the corpus, with or without a label. So the two differ only
+where a class has evidence of its own, and an inflected insult still counts by its stem.
 
 A text is compared by the difference of its two log-likelihoods: per letter over the whole
 text, so that its length doesn't matter, and per letter of the word that speaks most for
@@ -26,11 +26,13 @@ from tramline.session import materialize
 
 ORDER = 6
 DISCOUNT = 0.75
-LEAST_RATE = 2e-6  # of its class's letters, for an expression of its own; so at most 500,000 a class
+LEAST_RATE = 2e-6  # of the letters of a class or of the corpus, for an expression of its own; so at most 500,000 of each
+LABELLED_DOCUMENTS = 200_000  # of each class that the class models count, by the hash of the id; the corpus counts have no such bound
 CALIBRATION_DOCUMENTS = 2000  # of each class at most
 THRESHOLD = 0.3
 SHORT_WORD = 3  # letters added to each word's length, so that a word of one letter can't speak for a text
 PIECE = 1 << 20  # bytes that are scored at once; longer texts are scored in pieces
+GROUPS = 5  # ordinary and toxic texts for the trial, the same for its calibration, and texts without a label
 
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 SPACE = 32
@@ -153,51 +155,85 @@ def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 0.05, steps: int
     return weights
 
 
+def _sum_counts(found: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each expression once, in order, with the sum of its rows of ``counts``."""
+    order = np.argsort(found, kind="stable")
+    found, counts = found[order], counts[order]
+    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    return found[starts], np.add.reduceat(counts, starts)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The expressions of (group, text), each with its count in each of four groups, summed over a few megabytes of text."""
-
-    def summed(texts: list[list[bytes]]) -> pa.RecordBatch:
-        parts = [np.unique(expressions(b"".join(t) + b" "), return_counts=True) if t else (np.empty(0, np.uint64), np.empty(0, int)) for t in texts]
-        every = np.unique(np.concatenate([p[0] for p in parts]))
-        columns = [pa.array(every.view(np.int64))]
-        for found, count in parts:
-            column = np.zeros(len(every), np.int64)
-            column[np.searchsorted(every, found)] = count
-            columns.append(pa.array(column))
-        return pa.RecordBatch.from_arrays(columns, ["expression", "n0", "n1", "n2", "n3"])
-
-    texts, size = [[], [], [], []], 0
+    """The expressions of (group, text), each with its count in each group, summed over up to a million expressions."""
+    texts: list[list[bytes]] = [[] for _ in range(GROUPS)]
+    sums: list[tuple[np.ndarray, np.ndarray]] = []
+    waiting = 0
+
+    def add_texts() -> None:
+        for group, pieces in enumerate(texts):
+            if pieces:
+                found, n = np.unique(expressions(b"".join(pieces) + b" "), return_counts=True)
+                counts = np.zeros((len(found), GROUPS), np.int64)
+                counts[:, group] = n
+                sums.append((found, counts))
+                pieces.clear()
+        if len(sums) > 1:
+            sums[:] = [_sum_counts(np.concatenate([f for f, _ in sums]), np.concatenate([c for _, c in sums]))]
+
+    def taken() -> pa.RecordBatch:
+        found, counts = sums.pop()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.view(np.int64)), *[pa.array(counts[:, k]) for k in range(GROUPS)]], ["expression", *[f"n{k}" for k in range(GROUPS)]])
+
     for batch in batches:
         for group, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             piece = folded(text.as_py())
             if len(piece) > 2:
                 texts[group].append(piece[:-1])
-                size += len(piece)
-            if size > 8 * PIECE:
-                yield summed(texts)
-                texts, size = [[], [], [], []], 0
-    yield summed(texts)
-
-
-def train_toxicity(docs: DataFrame, labels: DataFrame, calibration: Column, documents: int = CALIBRATION_DOCUMENTS) -> ToxicityModel:
-    """Learn from all ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``: 0 or 1) names.
-
-    ``calibration`` is a condition on ``doc_id``. A model of the other documents scores at most
+                waiting += len(piece)
+            if waiting > 8 * PIECE:
+                add_texts()
+                waiting = 0
+                if len(sums[0][0]) > PIECE:
+                    yield taken()
+    add_texts()
+    if sums:
+        yield taken()
+
+
+def _labelled(labels: DataFrame, documents: int) -> DataFrame:
+    """Ids with their class: all of a class with up to ``documents``, else about so many, by the hash of the id."""
+    known = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)").distinct()
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    steps = 1 << 30
+    return known.where(" OR ".join(
+        f"toxic = {toxic} AND pmod(xxhash64(doc_id), {steps}) < {min(steps, steps * documents // size)}" for toxic, size in sizes.items()) or "false")
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, calibration: Column, documents: int = CALIBRATION_DOCUMENTS,
+                   labelled: int = LABELLED_DOCUMENTS) -> ToxicityModel:
+    """Learn from all ``docs`` (``doc_id, text``) and from ``labels`` (``doc_id, toxic``: 0 or 1) of some of them.
+
+    All texts count for the shared backoff, and up to about ``labelled`` texts of each class for its
+    model; so the labels in use are few enough to meet the texts where they lie.
+    ``calibration`` is a condition on ``doc_id``. A model of the other labels scores at most
     ``documents`` of those for which it holds, of each class, and the regression is fitted to these
     scores; the final model has counted all. Null texts and labels are left out. Without documents
     of both classes, every score is one half.
     """
-    known = labels.select("doc_id", "toxic").where("toxic IN (0, 1)").distinct()
-    group = (F.col("toxic") + 2 * calibration.cast("int")).cast("int")
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(known, "doc_id")
-    counted = texts.select(group.alias("group"), "text").mapInArrow(_count, "expression long, n0 long, n1 long, n2 long, n3 long")
-    counts = materialize(counted.groupBy("expression").agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in range(4)]))
-    n = counts.agg(F.sum(F.expr("n0 + n2")), F.sum(F.expr("n1 + n3"))).first()
-    often = counts.where((F.expr("n0 + n2") > (n[0] or 0) * LEAST_RATE) | (F.expr("n1 + n3") > (n[1] or 0) * LEAST_RATE)).toPandas()
+    known = _labelled(labels, labelled)
+    group = F.coalesce(F.col("toxic") + 2 * calibration.cast("int"), F.lit(GROUPS - 1)).cast("int")
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(known), "doc_id", "left")
+    names = [f"n{k}" for k in range(GROUPS)]
+    counted = texts.select(group.alias("group"), "text").mapInArrow(_count, f"expression long, {', '.join(f'{n} long' for n in names)}")
+    counts = materialize(counted.groupBy("expression").agg(*[F.sum(n).alias(n) for n in names]))
+    parts = ["n0 + n2", "n1 + n3", " + ".join(names)]
+    letters = counts.agg(*[F.sum(F.expr(p)) for p in parts]).first()
+    often = counts.where(" OR ".join(f"{p} > {(n or 0) * LEAST_RATE}D" for p, n in zip(parts, letters))).toPandas()
     seen = often["expression"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(seen)
-    seen, (o, t, co, ct) = seen[order], [often[f"n{k}"].to_numpy(float)[order] for k in range(4)]
-    first = (o + t) > 0
+    seen, (o, t, co, ct, other) = seen[order], [often[n].to_numpy(float)[order] for n in names]
+    first = (o + t + other) > 0
     trial = ToxicityModel.from_counts(seen[first], o[first], t[first])
 
     x, y = [], []
@@ -226,6 +262,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
     held_out = fold == 2
-    model = train_toxicity(docs.where(~held_out), spark.read.parquet(f"{folder}/labels.parquet").where(~held_out), fold == 3)
+    model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out), fold == 3)
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"))
