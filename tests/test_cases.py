@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import sf_dir
-from tests.tables import AS_OF, frame, make_db, one_trip_world
+from tests.tables import AS_OF, TODAY, frame, make_db, one_trip_world
 from tramline.functions.status import occupancy_recommendation, schedule_status
 from tramline.operators import maps, olap, operations, reports, rules
 from tramline.plans.stores import write_clustered_tables
@@ -388,3 +388,82 @@ def test_a_replaced_file_is_checked_again(spark, tmp_path):
     routes.drop("route_name").write.mode("overwrite").parquet(f"{tmp_path}/route.parquet")
     with pytest.raises(SchemaMismatch):
         load_tables(spark, str(tmp_path)).route
+
+
+def test_changed_vehicle_type_reaches_every_stop_link(spark):
+    world = one_trip_world()
+    world["vehicle_type"] = [{"vehicle_type_id": 1, "type_name": "Bus"}, {"vehicle_type_id": 2, "type_name": "Tram"}]
+    world["stops"] = [{"stop_id": "A", "vehicle_type_id": 1, "stop_name": "A"}, {"stop_id": "A", "vehicle_type_id": 2, "stop_name": "A"}]
+    world["stop_time"] = [{"stop_time_id": str(vt), "trip_id": "T1", "stop_id": "A", "stop_vt": vt} for vt in (1, 2, None)]
+    db = make_db(spark, **world)
+    mapping = spark.createDataFrame([(1, 9)], "old_vehicle_type_id int, new_vehicle_type_id int")
+    out = operations.rekey(db, "vehicle_type", mapping, ("stops", "vehicle", "trip", "stop_time")).tables
+    assert {r.vehicle_type_id for r in out["stops"].collect()} == {9, 2}
+    assert _one(out["vehicle"]).vehicle_type_id == 9
+    assert {r.stop_time_id: r.stop_vt for r in out["stop_time"].collect()} == {"1": 9, "2": 2, "None": None}
+
+
+def test_notices_join_the_stored_ones_under_new_ids(spark):
+    world = one_trip_world(stops=[{"stop_id": "A", "vehicle_type_id": 1, "stop_name": "A"}])
+    world["ticket"] = [{"ticket_id": p, "passenger_id": p, "trip_id": "T1", "ticket_type_id": 1, "status": "VALID"} for p in ("P1", "P2")]
+    world["notification"] = [{"notification_id": 5, "passenger_id": "P1"}]
+    db = make_db(spark, **world)
+    delays = spark.createDataFrame([(1, "T1", "A", 1, 12, "snow")],
+                                   "request_seq int, trip_id string, stop_id string, stop_vt int, delay_minutes int, delay_reason string")
+    late = operations.report_delays(db, delays, AS_OF).tables["notification"].orderBy("notification_id").collect()
+    assert [(r.notification_id, r.passenger_id, r.notification_type) for r in late] == [
+        (5, "P1", None), (6, "P1", "DELAY"), (7, "P2", "DELAY"), (8, "P1", "DELAY"), (9, "P2", "DELAY")]
+    cancelled = operations.cancel_trips(db, spark.createDataFrame([(1, "T1", "snow")], "request_seq int, trip_id string, reason string"), AS_OF)
+    assert {r.notification_id for r in cancelled.tables["notification"].collect()} == {5, 6, 7}
+
+
+def _people_world() -> dict:
+    # The people here are made up for the tests.
+    world = one_trip_world(stops=[{"stop_id": "A", "vehicle_type_id": 1, "stop_name": "Square"}])
+    world["passenger"] = [{"passenger_id": "P1", "first_name": "Ana", "last_name": "One"}, {"passenger_id": "P2", "first_name": "Bo", "last_name": "Two"}]
+    world["employee"] = [{"employee_id": "E1", "first_name": "Di", "last_name": "Driver", "phone": "1"},
+                         {"employee_id": "E2", "first_name": "Co", "last_name": "Conductor", "phone": "2"}]
+    world["driver"] = [{"driver_id": "D1", "employee_id": "E1", "license_number": "L1"}]
+    return world
+
+
+def test_reports_name_drivers_and_passengers(spark):
+    world = _people_world()
+    world["trip"].append(dict(world["trip"][0], trip_id="T2", driver_id="unknown"))
+    world["ticket"] = [{"ticket_id": "K1", "passenger_id": "P1", "trip_id": "T1", "ticket_type_id": 1, "discount_id": 3, "start_stop_id": "A", "start_stop_vt": 1},
+                       {"ticket_id": "K2", "passenger_id": "P2", "trip_id": "TX", "ticket_type_id": 1},
+                       {"ticket_id": "K3", "passenger_id": "PX", "trip_id": "T1", "ticket_type_id": 1}]
+    world["ticket_type"] = [{"ticket_type_id": 1, "name": "Single"}]
+    world["discount"] = [{"discount_id": 3, "discount_name": "Student", "discount_percentage": 50.0}]
+    db = make_db(spark, **world)
+    trip = _one(reports.active_trips_with_drivers(db))
+    assert (trip.trip_id, trip.driver_name, trip.license_number, trip.route_name) == ("T1", "Di Driver", "L1", "Line 1")
+    got = {r.ticket_id: (r.passenger_name, r.ticket_type, r.discount_name, r.route_name, r.from_stop) for r in reports.named_ticket_details(db).collect()}
+    assert got == {"K1": ("Ana One", "Single", "Student", "Line 1", "Square"), "K2": ("Bo Two", "Single", None, None, None)}
+
+
+def test_rosters_of_drivers_and_conductors(spark):
+    world = _people_world()
+    world["conductor"] = [{"conductor_id": "C1", "employee_id": "E2"}]
+    world["shift"] = [{"shift_id": 1, "shift_name": "Morning", "start_time": 14400, "end_time": 43200}]
+    row = {"trip_id": "T1", "shift_id": 1, "schedule_date": date(2024, 2, 15)}
+    world["driver_schedule"] = [{"driver_schedule_id": k, "driver_id": "D1", **row} for k in (1, 2)]
+    world["conductor_schedule"] = [{"conductor_schedule_id": 1, "conductor_id": "C1", **row}, {"conductor_schedule_id": 2, "conductor_id": "CX", **row}]
+    got = sorted((r.role, r.staff_name, r.phone, r.shift_name, r.shift_from, r.trip_id) for r in reports.staff_schedule(make_db(spark, **world)).collect())
+    assert got == [("CONDUCTOR", "Co Conductor", "2", "Morning", 14400, "T1")] + [("DRIVER", "Di Driver", "1", "Morning", 14400, "T1")] * 2
+
+
+def test_complaints_notices_and_passes_of_passengers(spark):
+    world = _people_world()
+    world["complaint"] = [{"complaint_id": k, "passenger_id": "P1", "complaint_date": date(2024, 2, k)} for k in (3, 9)]
+    world["notification"] = [{"notification_id": 1, "passenger_id": "P2", "message": "m"}, {"notification_id": 2, "passenger_id": "PX"}]
+    world["zone"] = [{"zone_id": "Z", "zone_name": "Centre"}]
+    ends = {"today": TODAY, "over": date(2024, 2, 14), "open": None, "later": date(2024, 2, 25)}
+    world["subscription_pass"] = [{"pass_id": k, "passenger_id": "P1", "zone_id": "Z" if k == "today" else None, "end_date": d, "status": "ACTIVE"}
+                                  for k, d in ends.items()]
+    db = make_db(spark, **world)
+    assert {tuple(r) for r in reports.passenger_complaints(db).collect()} == {("P1", "Ana One", 2, date(2024, 2, 9)), ("P2", "Bo Two", 0, None)}
+    notice = _one(reports.passenger_notifications(db))
+    assert (notice.passenger_name, notice.message) == ("Bo Two", "m")
+    got = {r.pass_id: (r.passenger_name, r.zone_name, r.days_remaining) for r in reports.passenger_active_passes(db, AS_OF).collect()}
+    assert got == {"today": ("Ana One", "Centre", 0), "later": ("Ana One", None, 10)}

@@ -144,6 +144,14 @@ def _flag(df: DataFrame, keys: DataFrame, on: list[str], name: str) -> DataFrame
         .withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def _queued(db: Tables, notices: DataFrame, *order: str) -> dict[str, DataFrame]:
+    """The notification table with ``notices`` appended under new ids, in ``order``; nothing where that table is absent."""
+    if not db.has("notification"):
+        return {}
+    numbered = assign_ids(db.notification, notices.withColumn("_order", F.struct(*order)), "notification_id", "_order")
+    return {"notification": _conform(db.notification, "notification").unionByName(_conform(numbered, "notification"))}
+
+
 # --------------------------------------------------------------------------- trips
 
 def add_trips(db: Tables, requests: DataFrame, as_of: datetime) -> Outcome:
@@ -204,7 +212,8 @@ def complete_trips(db: Tables, requests: DataFrame, as_of: datetime) -> Outcome:
 def cancel_trips(db: Tables, requests: DataFrame, as_of: datetime) -> Outcome:
     """Cancel trips and queue a PENDING CANCELLATION notice per distinct VALID
     ticket holder. No checks: an unknown trip changes nothing. Tickets stay
-    VALID, so every request notifies again."""
+    VALID, so every request notifies again. The notices are appended to the
+    notification table where it is supplied."""
     known = _flag(requests, db.trip.select("trip_id"), ["trip_id"], "applied")
     hit = requests.select("trip_id").distinct().withColumn("_hit", F.lit(True))
     trip = (db.trip.join(hit, "trip_id", "left")
@@ -222,7 +231,8 @@ def cancel_trips(db: Tables, requests: DataFrame, as_of: datetime) -> Outcome:
     results = (known.join(per_request, "request_seq", "left")
                .select(*requests.columns, "applied",
                        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("notices")))
-    return Outcome({"trip": _conform(trip, "trip")}, results, {"new_notifications": notices})
+    return Outcome({"trip": _conform(trip, "trip"), **_queued(db, notices, "request_seq", "passenger_id")}, results,
+                   {"new_notifications": notices})
 
 
 # --------------------------------------------------------------------------- delays
@@ -233,7 +243,8 @@ def report_delays(db: Tables, requests: DataFrame, as_of: datetime, semantics: s
     Checks in order: no_trip, no_stop (stop id NULL or unknown under any
     vehicle type). ``reference`` notifies each holder twice, first in the
     local language (the write rule on the delay log) and then in English
-    (the procedure); ``corrected`` sends the English notice once.
+    (the procedure); ``corrected`` sends the English notice once. The notices
+    are appended to the notification table where it is supplied.
     """
     _check_semantics(semantics)
     r = _flag(requests, db.trip.select("trip_id"), ["trip_id"], "_trip")
@@ -270,7 +281,8 @@ def report_delays(db: Tables, requests: DataFrame, as_of: datetime, semantics: s
     results = (r.join(per_request, "request_seq", "left")
                .select(*requests.columns, "outcome",
                        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("notices")))
-    return Outcome({"delay_log": delay_log, "trip": _conform(trip, "trip")}, results,
+    queued = _queued(db, notices, "request_seq", "notice_order", "passenger_id")
+    return Outcome({"delay_log": delay_log, "trip": _conform(trip, "trip"), **queued}, results,
                    {"new_notifications": notices, "new_delays": delay_rows})
 
 
@@ -521,31 +533,39 @@ def delete_rows(db: Tables, table: str, keys: DataFrame) -> Outcome:
 
 # --------------------------------------------------------------------------- keys
 
+def _mapped(df: DataFrame, cols: list[str], mapping: DataFrame, key: list[str]) -> DataFrame:
+    """``df`` with the values of ``cols`` that ``mapping`` lists as old values of ``key`` changed to the new ones."""
+    m = mapping.select(*[F.col(f"old_{k}").alias(c) for k, c in zip(key, cols)],
+                       *[F.col(f"new_{k}").alias(f"_new_{c}") for k, c in zip(key, cols)])
+    hit = F.col(f"_new_{cols[0]}").isNotNull()
+    changed = {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)) for c in cols}
+    return df.join(m, cols, "left").select(*[changed[c].alias(c) if c in changed else c for c in df.columns])
+
+
 def rekey(db: Tables, table: str, mapping: DataFrame, table_names) -> Outcome:
     """Change key values of ``table`` by an (old → new) mapping and carry each
     change into every referring column of the other tables.
 
     ``mapping`` has ``old_<col>`` and ``new_<col>`` for each key column. A
-    composite key changes only links that use all of its parts.
+    composite key changes only links that use all of its parts. Where a changed
+    link is part of the referring table's own key (the vehicle type of a stop),
+    the change goes on to the tables that refer to that one.
     """
     key = list(TABLES[table].key)
-    old = [f"old_{c}" for c in key]
-    new = [f"new_{c}" for c in key]
-
-    def _apply(df: DataFrame, cols: list[str]) -> DataFrame:
-        m = mapping.select(*[F.col(o).alias(c) for o, c in zip(old, cols)],
-                           *[F.col(n).alias(f"_new_{c}") for n, c in zip(new, cols)])
-        j = df.join(m, cols, "left")
-        hit = F.col(f"_new_{cols[0]}").isNotNull()
-        for c in cols:
-            j = j.withColumn(c, F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)))
-        return j.drop(*[f"_new_{c}" for c in cols]).select(*df.columns)
-
-    tables = {table: _apply(db[table], key)}
-    for child in table_names:
-        for link in TABLES[child].links:
-            if link.parent == table and tuple(link.parent_columns) == tuple(key):
-                base = tables.get(child, db[child])
-                tables[child] = _apply(base, list(link.columns))
-    changed = mapping.select(F.lit(table).alias("table_name"), *old, *new)
+    tables = {table: _mapped(db[table], key, mapping, key)}
+    pending = [(table, mapping)]
+    while pending:
+        parent, changes = pending.pop(0)
+        pkey = list(TABLES[parent].key)
+        for child in table_names:
+            for link in TABLES[child].links:
+                if link.parent != parent or list(link.parent_columns) != pkey:
+                    continue
+                base, cols, ckey = tables.get(child, db[child]), list(link.columns), list(TABLES[child].key)
+                tables[child] = _mapped(base, cols, changes, pkey)
+                if set(cols) <= set(ckey):
+                    keys = base.select(*ckey, *[F.col(c).alias(f"old_{c}") for c in ckey]).distinct()
+                    moved = _mapped(keys, cols, changes, pkey).filter(" OR ".join(f"{c} <> old_{c}" for c in ckey))
+                    pending.append((child, moved.withColumnsRenamed({c: f"new_{c}" for c in ckey})))
+    changed = mapping.select(F.lit(table).alias("table_name"), *[f"old_{c}" for c in key], *[f"new_{c}" for c in key])
     return Outcome(tables, changed.withColumn("outcome", F.lit(ACCEPTED)))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables
+from .dimensions import driver_info
 from .olap import CORRECTED, REFERENCE, _check_semantics, at_least_one, counted_ticket
 
 ACTIVE_TRIP_STATUSES = ("SCHEDULED", "IN_PROGRESS")
@@ -55,6 +56,11 @@ def active_trips(db: Tables) -> DataFrame:
                     "vehicle_type_id", "driver_id"))
 
 
+def active_trips_with_drivers(db: Tables) -> DataFrame:
+    """Active trips of registered drivers, with the driver's name and licence number."""
+    return active_trips(db).join(driver_info(db), "driver_id")
+
+
 def route_timetable(db: Tables) -> DataFrame:
     """Every planned stop call with its trip, route and stop (matched on the full stop key)."""
     trips = db.trip.select("trip_id", "trip_date", "direction_id", "route_id")
@@ -172,6 +178,20 @@ def ticket_details(db: Tables) -> DataFrame:
                     "from_stop", "to_stop", "purchase_date", "status"))
 
 
+def named_ticket_details(db: Tables) -> DataFrame:
+    """Ticket details with the names of passenger, ticket type and discount.
+
+    Tickets of unknown passengers or types are left out; a ticket without a known discount stays.
+    """
+    types = db.ticket_type.select("ticket_type_id", F.col("name").alias("ticket_type"))
+    discounts = db.discount.select("discount_id", "discount_name", "discount_percentage")
+    return (ticket_details(db)
+            .join(db.passenger.select("passenger_id", _person_name().alias("passenger_name")), "passenger_id")
+            .join(types, "ticket_type_id").join(discounts, "discount_id", "left")
+            .select("ticket_id", "passenger_name", "ticket_type", "price", "discount_name", "discount_percentage",
+                    "route_name", "from_stop", "to_stop", "purchase_date", "status"))
+
+
 def revenue_by_route(db: Tables, semantics: str = REFERENCE) -> DataFrame:
     """Ticket revenue per route.
 

@@ -34,7 +34,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 # --------------------------------------------------------------------------- vehicle positions
 
 def stream_vehicle_locations(spark: SparkSession, source: str, db: Tables, checkpoint: str, out: str,
-                             available_now: bool = True) -> StreamingQuery:
+                             available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep each vehicle's latest GPS position current as pings arrive.
 
     The state is one row per vehicle: the ``max`` of a struct led by
@@ -42,7 +42,7 @@ def stream_vehicle_locations(spark: SparkSession, source: str, db: Tables, check
     and a repeated ping changes nothing. Each micro-batch writes the whole
     current table (update of the state, complete output) as a snapshot.
     """
-    pings = read_feed(spark, source, "vehicle_log")
+    pings = read_feed(spark, source, "vehicle_log", files_per_batch)
     latest = reports.latest_pings(pings, db)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +59,7 @@ def read_vehicle_locations(spark: SparkSession, out: str) -> DataFrame:
 # --------------------------------------------------------------------------- delay notices
 
 def stream_delay_notifications(spark: SparkSession, source: str, tickets: DataFrame, checkpoint: str, out: str,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Emit delay notices as delay records arrive, each delay id once.
 
     Repeats of a delay id are dropped by streaming deduplication (its state
@@ -67,7 +67,7 @@ def stream_delay_notifications(spark: SparkSession, source: str, tickets: DataFr
     valid ticket holders as loaded when the stream starts. The file sink is
     exactly-once across restarts.
     """
-    delays = read_feed(spark, source, "delay_log").dropDuplicates(["delay_id"])
+    delays = read_feed(spark, source, "delay_log", files_per_batch).dropDuplicates(["delay_id"])
     notices = rules.delay_notifications(delays, tickets)
     return _run(notices.writeStream.outputMode("append").format("parquet")
                 .option("checkpointLocation", checkpoint).option("path", out), available_now)
@@ -91,7 +91,8 @@ def _seen_keys(spark: SparkSession, out: str, key: list[str], batch_id: int) ->
 
 
 def stream_validated_ingest(spark: SparkSession, source: str, db: Tables, checkpoint: str, out: str,
-                            table: str = "vehicle_log", available_now: bool = True) -> StreamingQuery:
+                            table: str = "vehicle_log", available_now: bool = True,
+                            files_per_batch: int = 1) -> StreamingQuery:
     """Validate arriving rows into clean and quarantine outputs.
 
     A row whose key was seen in an earlier batch, or that repeats another row
@@ -106,7 +107,7 @@ def stream_validated_ingest(spark: SparkSession, source: str, db: Tables, checkp
     t = TABLES[table]
     cols = t.column_names
     key = list(t.key)
-    rows = read_feed(spark, source, table)
+    rows = read_feed(spark, source, table, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_fp", F.sha2(F.to_json(F.struct(*cols)), 256)).persist()
