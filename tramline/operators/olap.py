@@ -334,8 +334,22 @@ def _grouping_bits(cols: list[str] | tuple[str, ...]) -> Column:
     return expr
 
 
-def _subsets(cols: tuple[str, ...]) -> list[list[str]]:
-    return [list(c) for k in range(len(cols), -1, -1) for c in combinations(cols, k)]
+def _subsets(cols: tuple[str, ...], present: tuple[str, ...] = ()) -> list[list[str]]:
+    """All subsets of ``cols`` that hold those of them that must be ``present``."""
+    held = set(cols) & set(present)
+    return [list(c) for k in range(len(cols), -1, -1) for c in combinations(cols, k) if held <= set(c)]
+
+
+def _expanded(rows: DataFrame, cols: list[str], sets: list[list[str]], bits: str) -> DataFrame:
+    """Each row once per grouping set, with the other ``cols`` NULL and the set's grouping id in ``bits``.
+
+    Unlike ``groupingSets`` this leaves the remaining columns as they are, so a
+    grouping that includes the trip can use the partitioning of a join on it.
+    """
+    ids = [sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in s) for s in sets]
+    rolled_up = {c: F.shiftright(bits, len(cols) - 1 - i).bitwiseAND(1) == 1 for i, c in enumerate(cols)}
+    return (rows.withColumn(bits, F.explode(F.array(*[F.lit(g) for g in ids])))
+            .withColumns({c: F.when(~rolled_up[c], F.col(c)) for c in cols}))
 
 
 def _demand_calls(db: Tables, semantics: str) -> DataFrame:
@@ -397,14 +411,15 @@ def _demand_result(df: DataFrame) -> DataFrame:
         demand_status("trips", "boardings", avg).alias("demand_status"))
 
 
-def stop_demand(db: Tables, semantics: str = REFERENCE) -> DataFrame:
+def stop_demand(db: Tables, semantics: str = REFERENCE, present: tuple[str, ...] = ()) -> DataFrame:
     """CUBE of stop demand over stop id, stop name, month, departure hour and day type.
 
     ``reference`` pairs each stops row with every call at its stop id
     (ignoring vehicle type) and credits each pair with all of the trip's
     tickets and readings. ``corrected`` matches the full stop key and credits
     a stop only with the boardings and readings that happened there, each
-    (trip, stop) pair once per cube cell.
+    (trip, stop) pair once per cube cell. ``present`` names dimensions that
+    every wanted grouping set has; only those sets are computed.
     """
     _check_semantics(semantics)
     calls = _demand_calls(db, semantics)
@@ -413,26 +428,26 @@ def stop_demand(db: Tables, semantics: str = REFERENCE) -> DataFrame:
     # 1. Per trip and cell of the 8 sets over (stop, name, hour), keeping the
     #    trip-level month and day type. In corrected mode a (trip, stop) pair
     #    contributes once per cell even if it calls at several hours.
+    cells_of_trip = _expanded(calls, inner, _subsets(tuple(inner), present), "g_inner")
     if semantics == CORRECTED:
         pair = ["k_stop_id", "k_vt"]
-        lvl = (calls.groupingSets([s + fixed + pair for s in _subsets(tuple(inner))],
-                                  *inner, *fixed, *pair)
-               .agg(_grouping_bits(inner).alias("g_inner"), F.max("boardings").alias("boardings"),
-                    F.max("load_sum").alias("load_sum"), F.max("load_n").alias("load_n")))
+        lvl = (cells_of_trip.groupBy("g_inner", *inner, *fixed, *pair)
+               .agg(F.max("boardings").alias("boardings"), F.max("load_sum").alias("load_sum"),
+                    F.max("load_n").alias("load_n")))
         per_trip = (lvl.groupBy("g_inner", *inner, *fixed)
                     .agg(F.sum("boardings").alias("boardings"), F.sum("load_sum").alias("load_sum"),
                          F.sum("load_n").alias("load_n")))
     else:
-        per_trip = (calls.groupingSets([s + fixed for s in _subsets(tuple(inner))], *inner, *fixed)
-                    .agg(_grouping_bits(inner).alias("g_inner"), F.sum("boardings").alias("boardings"),
-                         F.sum("load_sum").alias("load_sum"), F.sum("load_n").alias("load_n")))
+        per_trip = (cells_of_trip.groupBy("g_inner", *inner, *fixed)
+                    .agg(F.sum("boardings").alias("boardings"), F.sum("load_sum").alias("load_sum"),
+                         F.sum("load_n").alias("load_n")))
     # 2. Distinct trips per cell at (month, day type) grain.
     cells = (per_trip.groupBy("g_inner", *inner, "month", "day_type")
              .agg(F.count(F.lit(1)).alias("trips"), F.sum("boardings").alias("boardings"),
                   F.sum("load_sum").alias("load_sum"), F.sum("load_n").alias("load_n")))
     # 3. A trip has one date, so distinct trips add up over month and day type.
     outer = ["g_inner", *inner]
-    rolled = (cells.groupingSets([outer + s for s in _subsets(("month", "day_type"))],
+    rolled = (cells.groupingSets([outer + s for s in _subsets(("month", "day_type"), present)],
                                  *outer, "month", "day_type")
               .agg(_grouping_bits(["month", "day_type"]).alias("g_outer"),
                    F.sum("trips").alias("trips"), F.sum("boardings").alias("boardings"),
