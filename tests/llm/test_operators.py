@@ -6,6 +6,7 @@ All texts, conversations, pages and URLs here are made up for the tests.
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -196,6 +197,32 @@ def test_leaks_with_changed_words_are_found(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_overlaps_equal_the_best_of_all_stretches():
+    for size in (14, 15, 16, 17):
+        for changed in (c for n in range(4) for c in combinations(range(size), n)):
+            item, text = np.arange(size), np.arange(size)
+            text[list(changed)] = -1
+            same = (item == text).tolist()
+            stretches = [(sum(same[a:b]), -a, a - b) for a in range(size) for b in range(a + 1, size + 1) if same[a] and sum(same[a:b]) >= 0.8 * (b - a)]
+            equal, start, length = max(stretches)
+            assert decontamination.overlap(item, text) == (-start, -length, equal)
+
+
+def test_leaks_with_few_equal_words_in_a_row_are_found(spark):
+    item = prose(1, 16).split()
+    texts = []
+    for changed in [(7, 10), *((k,) for k in range(1, 13))]:  # 13 of 15 words, then 13 of 14
+        copy = item[: 15 if len(changed) > 1 else 14]
+        for k in changed:
+            copy[k] = "changed"
+        texts.append(f"{prose(3, 20)} {' '.join(copy)} {prose(4, 20)}")
+    hit = [i for i, t in enumerate(texts) if np.isin(decontamination.seed_hashes(decontamination.word_hashes(t)),
+                                                    decontamination.seed_hashes(decontamination.word_hashes(" ".join(item)))).any()]
+    leaks = decontamination.find_leaks(documents(spark, texts), spark.createDataFrame([(10, " ".join(item))], "item_id long, text string"))
+    assert 0 in hit and len(hit) > 6
+    assert sorted((r.doc_id, r.start_word, r.n_equal) for r in leaks.collect()) == [(i, 20, 13) for i in hit]
+
+
 # ---- near duplicates
 
 def test_components_equal_those_of_all_pairs(spark):
