@@ -223,6 +223,12 @@ def test_leaks_with_few_equal_words_in_a_row_are_found(spark):
     assert sorted((r.doc_id, r.start_word, r.n_equal) for r in leaks.collect()) == [(i, 20, 13) for i in hit]
 
 
+def test_a_copied_item_is_reported_whole(spark):
+    item = prose(1, 59)
+    leaks = decontamination.find_leaks(documents(spark, [f"{prose(3, 20)} {item} {prose(4, 20)}", item]), spark.createDataFrame([(10, item)], "item_id long, text string"))
+    assert sorted(tuple(r) for r in leaks.collect()) == [(0, 10, 20, 59, 59), (1, 10, 0, 59, 59)]
+
+
 # ---- near duplicates
 
 def test_components_equal_those_of_all_pairs(spark):
