@@ -90,6 +90,19 @@ def test_licence_phrases_are_found_wherever_they_stand(spark):
     assert licences.scan_licences(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_licences_are_known_by_their_titles():
+    index = licences.NoticeIndex.build(licences.NOTICES + licences.TITLES, 0, {})
+    titles = {
+        "Apache License\n Version 2.0, January 2004": "apache-2.0", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "gpl-3.0",
+        "GNU General Public License, version 2": "gpl-2.0", "The MIT License": "mit", "MIT License": "mit", "BSD 3-Clause License": "bsd",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3": "lgpl", "Mozilla Public License Version 2.0": "mpl-2.0", "Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+        "Licensed under the GNU General Public License version 3": "gpl-3.0", "Released under the MIT license": "mit"}
+    for title, label in titles.items():
+        assert [m[0] for m in index.find(f"a {title} b")[1]] == [label]
+    for other in ("GNU Affero General Public License version 3", "Mozilla Public License Version 1.1", "Apache License, Version 1.1"):
+        assert index.find(other)[1] == []
+
+
 # ---- main text
 
 def test_main_text_leaves_out_what_stands_beside_the_article():

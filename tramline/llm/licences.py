@@ -55,6 +55,25 @@ NOTICES = [
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 ]
 
+# The licences' own titles and names. They are short, so every word must stand in place.
+TITLES = [
+    Notice(label, title, title, 1.0)
+    for label, title in [
+        ("apache-2.0", "apache license version 2 0"),
+        ("bsd", "bsd license"),
+        ("bsd", "bsd 2 clause"),
+        ("bsd", "bsd 3 clause"),
+        ("cc-by-4.0", "attribution 4 0 international"),
+        ("cc-by-nc-4.0", "attribution noncommercial 4 0 international"),
+        ("cc-by-sa-4.0", "attribution sharealike 4 0 international"),
+        ("gpl-2.0", "gnu general public license version 2"),
+        ("gpl-3.0", "gnu general public license version 3"),
+        ("lgpl", "gnu lesser general public license"),
+        ("mit", "mit license"),
+        ("mpl-2.0", "mozilla public license version 2 0"),
+    ]
+]
+
 # ASCII letters are lower-cased; every other ASCII character but the digits parts words.
 _PARTS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
@@ -107,7 +126,13 @@ class NoticeIndex:
             share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(own)) / len(own)
             if share >= self.notices[k].share:
                 found.append((self.notices[k].label, max(start, 0), min(start + len(own), len(words)), share, self.notices[k].base))
-        return len(words), sorted(found, key=lambda m: (m[1], m[0], m[2]))
+        # A title within a longer notice of its licence is part of that notice.
+        whole, reached = [], {}
+        for match in sorted(found, key=lambda m: (m[1], -m[2], m[0])):
+            if match[2] > reached.get(match[0], -1):
+                reached[match[0]] = match[2]
+                whole.append(match)
+        return len(words), sorted(whole, key=lambda m: (m[1], m[0], m[2]))
 
 
 def notice_index(docs: DataFrame, notices: list[Notice], text: str = "text") -> NoticeIndex:
@@ -129,7 +154,7 @@ def notice_index(docs: DataFrame, notices: list[Notice], text: str = "text") ->
     return NoticeIndex.build(notices, documents, {w.encode(): n for w, n in frequency.items()})
 
 
-def scan_licences(docs: DataFrame, notices: list[Notice] = PHRASES + NOTICES, text: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, notices: list[Notice] = PHRASES + NOTICES + TITLES, text: str = "text") -> DataFrame:
     """Add ``licence_words`` (long) and ``licence_matches`` to ``docs``.
 
     A match has ``label``, ``start_word`` and ``end_word`` (from 0, end excluded),
