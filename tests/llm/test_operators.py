@@ -325,3 +325,34 @@ def test_windows_hold_every_queue_in_proportion():
     for window in range(mixture.full):
         for queue, total in enumerate(mixture.totals):
             assert abs(filled[window, queue] - 100 * total / 9077) < 2
+
+
+def test_small_sources_are_spread_over_all_windows(spark):
+    texts = [prose(i, 40) for i in range(400)]
+    docs = spark.createDataFrame([(i, t, f"s{i % 100}" if i < 399 else "single") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = packing.pack_documents(docs, packing.tokenizer_path(), window=1024).collect()
+    source = {r.doc_id: r.source for r in docs.collect()}
+    totals, filled = Counter(), Counter()
+    for r in rows:
+        totals[source[r.doc_id]] += r.length
+        filled[source[r.doc_id], r.sequence_id] += r.length
+    every = sum(totals.values())
+    assert every // 1024 > 10
+    for name, total in totals.items():
+        for window in range(every // 1024):
+            assert abs(filled[name, window] - 1024 * total / every) < 3
+
+
+def test_deficits_of_tiny_sources_are_carried_over_windows():
+    mixture = packing.Mixture(64, [3] * 50 + [40] * 50 + [9000])
+    taken = set()
+    for queue, total in enumerate(mixture.totals):
+        windows = []
+        for position in range(total):
+            window, offset, _ = mixture.place(queue, position)
+            taken.add((window, offset))
+            windows.append(window)
+        assert windows == sorted(windows)
+        for window in range(mixture.full):
+            assert abs(sum(w <= window for w in windows) - (window + 1) * 64 * total / sum(mixture.totals)) < 7  # less than one for each fork
+    assert len(taken) == sum(mixture.totals)

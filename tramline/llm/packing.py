@@ -1,23 +1,23 @@
 """Mixture-controlled packing of token streams into training windows.
 
-Each source is a queue of tokens. Deficit round-robin gives every queue its share of
-each window; what rounding withholds from a queue is carried to the next window as
-its deficit. The shares are those of the whole corpus, the one mixture that all windows
-can have if every token is used once.
-
-The deficits have a closed form: after ``k`` windows a queue has sent the ``k``-th part of
-its total, rounded so that all queues together fill the windows. So the windows need not
-be filled one after the other. Given where a document begins in its queue, its pieces
-follow from the queues' totals alone, on any executor and in any order.
-
-Sources too small for a fair part of a window share one queue. That bounds the number
-of queues, and with it what each task must know.
+Each source is a queue of tokens. Every queue gets its share of each window; what
+rounding withholds from it is carried to the next windows as its deficit. So a source
+with less than a token for each window sends one whenever its deficit has grown to that.
+The shares are those of the whole corpus, the one mixture that all windows can have if
+every token is used once.
+
+The sources are the leaves of a binary tree, and at each fork the tokens sent so far are
+parted in proportion to the two sides' totals. Both sides together always fill the
+windows, and neither ever takes a token back. A source is never further from its share
+than one token for each fork on its way. What a source has sent by the end of any
+window thus follows from the forks on its way alone. So the windows need not be filled one
+after the other, a document's pieces can be found on any executor and in any order, and no
+task knows all sources.
 """
 
 from __future__ import annotations
 
 import os
-from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,50 +33,66 @@ from .tokens import word_tokens
 
 WINDOW = 4096
 END_OF_DOCUMENT = 2
-MIN_SHARE = 1 / 64  # of all tokens, for a queue of its own
 TOKENS = "doc_id long, source string, part long, before long, n_tokens long, ids binary"
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long"
 
 
+def place(window: int, every: int, forks: list[tuple[bool, int, int]], position: int) -> tuple[int, int, int]:
+    """Window, offset there, and how many tokens of the queue follow there without a gap, the one at ``position`` included.
+
+    ``every`` counts the tokens of all queues. ``forks`` lead from all queues to this one: whether
+    it lies on the second side, the tokens of the first side, and those of both.
+    """
+    at = position  # among the tokens of both sides, up to all queues
+    for second, first, both in reversed(forks):
+        at = at * both // (both - first) if second else -(-(at + 1) * both // first) - 1
+    k, full = at // window, every // window
+    start, end = k * window, (k + 1) * window
+    if k == full:  # the rest goes to windows of falling powers of two, which need no padding
+        rest, end = every - start, start
+        k -= 1
+        while end <= at:
+            start, size = end, 1 << rest.bit_length() - 1
+            k, end, rest = k + 1, end + size, rest - size
+    offset = 0
+    for second, first, both in forks:
+        a, b = start * first // both, end * first // both
+        if second:
+            offset += b - a
+            start, end = start - a, end - b
+        else:
+            start, end = a, b
+    return k, offset + position - start, end - position
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Where each token of each queue goes."""
+    """Where each token of each queue goes, for queues whose totals are at hand."""
 
     window: int
     totals: list[int]
 
-    def __post_init__(self):
-        every = sum(self.totals)
-        full = every // self.window
-        head = [n * full * self.window // every if every else 0 for n in self.totals]
-        # Full windows take whole tokens: those lost by rounding down go to the queues that lost most.
-        by_loss = sorted(range(len(head)), key=lambda q: (head[q] * every - self.totals[q] * full * self.window, q))
-        for q in by_loss[: full * self.window - sum(head)]:
-            head[q] += 1
-        sums = lambda values: [sum(values[:q]) for q in range(len(values) + 1)]
-        rest = every - full * self.window
-        # The rest goes to windows of falling powers of two, which need no padding.
-        sizes = [1 << b for b in range(rest.bit_length() - 1, -1, -1) if rest >> b & 1]
-        for name, value in (("full", full), ("head", head), ("below", sums(head)), ("after", sums([n - h for n, h in zip(self.totals, head)])), ("rests", sums(sizes))):
-            object.__setattr__(self, name, value)
-
-    def _sent(self, queue: int, windows: int) -> int:
-        """Tokens of the queue in the first so many windows."""
-        return windows * self.below[queue + 1] // self.full - windows * self.below[queue] // self.full
+    @property
+    def full(self) -> int:
+        return sum(self.totals) // self.window
 
     def place(self, queue: int, position: int) -> tuple[int, int, int]:
-        """Window, offset there, and how many tokens of the queue follow there without a gap, the one at ``position`` included."""
-        if position >= self.head[queue]:
-            at = self.after[queue] + position - self.head[queue]
-            k = bisect_right(self.rests, at) - 1
-            return self.full + k, at - self.rests[k], min(self.rests[k + 1], self.after[queue + 1]) - at
-        k = position * self.full // self.head[queue]
-        while self._sent(queue, k) > position:
-            k -= 1
-        while self._sent(queue, k + 1) <= position:
-            k += 1
-        lower = (k + 1) * self.below[queue] // self.full - k * self.below[queue] // self.full
-        return k, lower + position - self._sent(queue, k), self._sent(queue, k + 1) - position
+        forks, low, high = [], 0, len(self.totals)
+        while high - low > 1:
+            middle = (low + high) // 2
+            forks.append((queue >= middle, sum(self.totals[low:middle]), sum(self.totals[low:high])))
+            low, high = (middle, high) if queue >= middle else (low, middle)
+        return place(self.window, sum(self.totals), [f for f in forks if 0 < f[1] < f[2]], position)
+
+
+def source_forks(sizes: DataFrame) -> DataFrame:
+    """``queue, forks`` of ``sizes`` (``queue, n``): the tree parts the queues by the bits of their numbers. A single queue has no row."""
+    steps = sizes.select("queue", "n", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("depth")).select(
+        "queue", "n", "depth", F.expr("shiftrightunsigned(shiftrightunsigned(queue, 63 - depth), 1)").alias("above"),
+        F.expr("shiftrightunsigned(queue, 63 - depth) & 1 = 1").alias("second"))
+    forks = steps.groupBy("depth", "above").agg(F.sum(F.when(F.col("second"), 0).otherwise(F.col("n"))).alias("first"), F.sum("n").alias("both"))
+    return steps.join(forks.where("first > 0 AND first < both"), ["depth", "above"]).groupBy("queue").agg(
+        F.sort_array(F.collect_list(F.struct("depth", "second", "first", "both"))).alias("forks"))
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> DataFrame:
@@ -115,36 +131,24 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
     tokens = materialize(tokenize(docs, tokenizer, end))
     groups = materialize(tokens.groupBy("source", "part").agg(F.sum("n_tokens").alias("n")))
     every = groups.agg(F.sum("n")).first()[0] or 0
-    large = groups.groupBy("source").agg(F.sum("n").alias("n")).where(F.col("n") >= every * MIN_SHARE).orderBy(F.desc("n"), "source").collect()
-    rest = every - sum(r.n for r in large)
-    totals = [r.n for r in large]
-    if rest and large and rest < every * MIN_SHARE:  # too little for a queue of its own: it joins the smallest
-        totals[-1] += rest
-    elif rest:
-        totals.append(rest)
-    mixture = Mixture(window, totals)
-
-    queue = F.lit(max(len(totals) - 1, 0))
-    for k, row in enumerate(large):
-        queue = F.when(F.col("source") == row.source, k).otherwise(queue)
-    queued = groups.select("source", "part", "n", queue.alias("queue"))
-    # A queue's order is by partition, then source; so each window below sees one queue's partitions, or one partition's sources.
-    parts = queued.groupBy("queue", "part").agg(F.sum("n").alias("n"))
-    ahead = lambda *keys: F.coalesce(F.sum("n").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = queued.withColumn("within", ahead("queue", "part", "source")).drop("n").join(
-        parts.select("queue", "part", ahead("queue", "part").alias("parts_before")), ["queue", "part"])
+    queued = groups.withColumn("queue", F.xxhash64("source"))
+    before = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
+    starts = queued.select("source", "part", "queue", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead")).join(
+        source_forks(queued.groupBy("queue").agg(F.sum("n").alias("n"))), "queue", "left")
     placed = tokens.join(starts, ["source", "part"]).select(
-        "doc_id", "queue", (F.col("parts_before") + F.col("within") + F.col("before")).alias("position"), "n_tokens", "ids")
+        "doc_id", "queue", (F.col("ahead") + F.col("before")).alias("position"), "n_tokens", "ids", "forks")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
-                rows = []
-                for doc_id, queue, position, count, ids in zip(*(batch.column(i).slice(first, 500).to_pylist() for i in range(5))):
+                rows, known = [], {}
+                for k, (doc_id, queue, position, count, ids) in enumerate(zip(*(batch.column(i).slice(first, 500).to_pylist() for i in range(5)))):
+                    if queue not in known:
+                        known[queue] = [(f["second"], f["first"], f["both"]) for f in batch.column(5)[first + k].as_py() or []]
                     wide = np.frombuffer(ids, np.dtype(f"<u{len(ids) // count}")).astype("<u4").tobytes()
                     start = 0
                     while start < count:
-                        sequence, offset, room = mixture.place(queue, position + start)
+                        sequence, offset, room = place(window, every, known[queue], position + start)
                         length = min(room, count - start)
                         rows.append((doc_id, start, length, wide[4 * start : 4 * (start + length)], count, sequence, offset))
                         start += length
