@@ -114,6 +114,20 @@ def test_main_text_leaves_out_what_stands_beside_the_article():
     assert main_text.main_text("plain  text") == "plain text"
 
 
+def test_wrappers_named_like_side_parts_keep_the_article():
+    words, side = prose(1, 80), prose(2, 20)
+    wrappers = [f"div class='{c}'" for c in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "search-results", "no-comments")] + ["form action=/"]
+    for wrapper in wrappers:
+        for inner in ("main", "article", "div"):
+            page = f"""<body><{wrapper}><{inner}><p>{words}</p></{inner}><div class=sidebar><p>{side}</p></div><form><p>{side}</p></form>
+                </{wrapper.split()[0]}><div class=footer>{side}</div></body>"""
+            assert main_text.main_text(page) == words
+    teaser = "<div class=related><article>More to read</article></div>"
+    assert words in main_text.main_text(f"<body><div class=has-sidebar><p>{words}</p></div>{teaser}</body>")
+    comments = f"<div id=comments><div class=comment><p>{prose(3, 200)}</p></div></div>"
+    assert main_text.main_text(f"<body><div><p>{words}</p></div>{comments}</body>") == words
+
+
 def test_deep_and_broken_pages_are_read_to_their_end(spark):
     pages = spark.createDataFrame([("<div>" * 5000 + "deep",), (None,), ("a &am",)], "html string")
     assert [r.text for r in main_text.extract_text(pages).collect()] == ["deep", "", "a &am"]

@@ -20,30 +20,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Elements that never hold main text, and those without an end tag.
-DROPPED = frozenset("script style noscript template nav header footer aside form button select textarea iframe svg canvas object head title menu dialog".split())
+DROPPED = frozenset("script style noscript template nav header footer aside button select textarea iframe svg canvas object head title menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noscript template svg".split())
 # Elements that part one block of text from the next.
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # A start tag of these ends an open element of the named kinds.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-# Words in a class, id or role that name parts beside the article.
+# Words in a class, id or role that name parts beside the article. Wrappers of the article can have them too, such as "has-sidebar".
 BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|replies|disqus|sidebar|side|menu|nav(?:bar|igation)?|"
     r"breadcrumbs?|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|footer|header|masthead|widget|complementary|search)(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(r"(?:^|\s)(?:comments?|replies|disqus)(?:$|[\s_-])", re.I)  # may well be longer than the article
 ATTRIBUTE = re.compile(r"""\s(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>?""", re.S)
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density", "total", "best", "marked")
+    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density", "total", "best", "marked", "most")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, most: float | None = None):
         self.tag, self.parent, self.dropped, self.children = tag, parent, dropped, []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
         self.best, self.marked = self, False
+        self.most = most  # of a part that seems to stand beside the article: the share of the page's text from which it is a wrapper
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:
@@ -83,10 +85,10 @@ def parse(html: str) -> tuple[Node, list[Node]]:
         if at.tag in CLOSES.get(name, ()):
             at = at.parent
         marks = " ".join((v or k).strip("\"'") for k, v in ATTRIBUTE.findall(found[3])) if found[3] else ""
-        beside = name not in ("body", "article", "main") and bool(marks and (BESIDE.search(marks) or "hidden" in marks.split()))
+        beside = name not in ("body", "article", "main") and (name == "form" or bool(marks and (BESIDE.search(marks) or "hidden" in marks.split())))
         if not (name in BLOCKS or name in DROPPED or name == "a" or beside or at.dropped):
             continue
-        node = Node(name, at, at.dropped or name in DROPPED or beside)
+        node = Node(name, at, at.dropped or name in DROPPED, (0.9 if COMMENTS.search(marks) else 0.5) if beside else None)
         nodes.append(node)
         at.children.append(node)
         if name in RAW:
@@ -94,9 +96,36 @@ def parse(html: str) -> tuple[Node, list[Node]]:
             position = end.end() if end else size
         elif name not in VOID and not found[3].endswith("/"):
             at = node
+    drop_beside(nodes)
     return root, nodes
 
 
+def drop_beside(nodes: list[Node]) -> None:
+    """Drop the parts beside the article, but none that wraps it.
+
+    A wrapper holds the main or article element with most text. A part with most of the
+    page's text is one too, if such elements are missing or no more than teasers beside it.
+    Text in links doesn't count.
+    """
+    if all(n.most is None for n in nodes):
+        return
+    plain: dict[Node, int] = {}
+    for node in reversed(nodes):  # children first
+        plain[node] = 0 if node.dropped or node.tag == "a" else sum(
+            (0 if c.isspace() else len(c)) if isinstance(c, str) else plain[c] for c in node.children)
+    article = max((n for n in nodes if n.tag in ("main", "article") and plain[n]), key=plain.get, default=None)
+    around, at = set(), article
+    while at is not None:
+        around.add(at)
+        at = at.parent
+    for node in nodes:  # parents first
+        if node.parent is not None and node.parent.dropped:
+            node.dropped = True
+        elif node.most is not None:
+            most = plain[node] > node.most * plain[nodes[0]] and plain[node] > 10 * plain.get(article, 0)
+            node.dropped = node.dropped or not (node in around or most)
+
+
 def mark_main(root: Node, nodes: list[Node]) -> None:
     """Mark the nodes whose whole subtree is main text."""
     for node in reversed(nodes):  # children first
