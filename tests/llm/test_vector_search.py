@@ -41,7 +41,7 @@ def test_pruned_search_keeps_every_tie():
     ids, query = np.arange(2000), rng.integers(-3, 4, 40).astype(float)
     scores = query @ postings
     least = np.sort(scores)[-5]
-    found, values = best_of_shard(query, -1, ids, postings, 5, least)
+    found, values = best_of_shard(query, -1, ids, postings, np.array([postings.min(1), postings.max(1)]), 5, least)
     order = np.lexsort((ids, -scores))[:5]
     assert found.tolist() == order.tolist() and values.tolist() == scores[order].tolist()
 

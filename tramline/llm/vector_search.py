@@ -49,14 +49,15 @@ def packed(vectors: DataFrame, groups: int, name: str) -> DataFrame:
             .applyInPandas(pack, f"{name} int, ids array<long>, dims int, postings binary"))
 
 
-def best_of_shard(query: np.ndarray, own_id: int, ids: np.ndarray, postings: np.ndarray, k: int,
+def best_of_shard(query: np.ndarray, own_id: int, ids: np.ndarray, postings: np.ndarray, ranges: np.ndarray, k: int,
                   least: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
     """(ids, scores) of the ``k`` vectors with the highest inner products with ``query``, ties to smaller ids.
 
-    ``postings`` has a row for each component of ``query``. ``least`` is a score that ``k`` vectors are known to reach.
+    ``postings`` has a row for each component of ``query``, and ``ranges`` the lowest and highest weight of each.
+    ``least`` is a score that ``k`` vectors are known to reach.
     """
-    high = np.maximum(query * postings.max(axis=1), query * postings.min(axis=1))  # the most that each term can add
-    if np.abs(query) @ np.abs(postings).max(axis=1, initial=0) >= EXACT:
+    high = (query * ranges).max(axis=0)  # the most that each term can add
+    if np.abs(query * ranges).max(axis=0).sum() >= EXACT:
         scores = np.array([sum(int(q) * int(x) for q, x in zip(query, column)) for column in postings.T], object)
         scores, found = np.clip(scores, -2**63, 2**63 - 1), np.arange(len(ids))
     else:
@@ -87,9 +88,11 @@ def _search(k: int):
                 seeds[row.query_ids[:, None] == row.ids[None, :SEEDS]] = -np.inf
                 enough = seeds.shape[1] > k
                 least = np.partition(seeds, -k, axis=1)[:, -k] if enough else np.full(len(queries), -np.inf)
-                for query_id, query, reached in zip(row.query_ids, queries, least):
-                    ids, scores = best_of_shard(query, query_id, row.ids, postings, k, reached)
-                    yield pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores})
+                ranges = np.array([postings.min(axis=1), postings.max(axis=1)])
+                best = [best_of_shard(query, query_id, row.ids, postings, ranges, k, reached)
+                        for query_id, query, reached in zip(row.query_ids, queries, least)]
+                ids, scores = map(np.concatenate, zip(*best))
+                yield pd.DataFrame({"query_id": np.repeat(row.query_ids, [len(x) for x, _ in best]), "vec_id": ids, "score": scores})
 
     return search
 
