@@ -53,23 +53,21 @@ def best_of_shard(query: np.ndarray, own_id: int, ids: np.ndarray, postings: np.
                   least: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
     """(ids, scores) of the ``k`` vectors with the highest inner products with ``query``, ties to smaller ids.
 
-    ``postings`` has a row for each component of ``query``, and ``ranges`` the lowest and highest weight of each.
-    ``least`` is a score that ``k`` vectors are known to reach.
+    ``postings`` has a row for each component of ``query``, best the strongest first, and ``ranges`` the lowest and
+    highest weight of each. ``least`` is a score that ``k`` vectors are known to reach.
     """
     high = (query * ranges).max(axis=0)  # the most that each term can add
     if np.abs(query * ranges).max(axis=0).sum() >= EXACT:
         scores = np.array([sum(int(q) * int(x) for q, x in zip(query, column)) for column in postings.T], object)
         scores, found = np.clip(scores, -2**63, 2**63 - 1), np.arange(len(ids))
     else:
-        terms = np.argsort(-np.abs(high))
-        rest = np.append(np.cumsum(high[terms][::-1])[::-1], 0)  # the most that the terms from each place on can add
-        essential = int(np.argmax(rest < least)) if (rest < least).any() else len(terms)
-        scores, found = query[terms[:essential]] @ postings[terms[:essential]], np.arange(len(ids))
-        for start in range(essential, len(terms) + PROBED, PROBED):
-            competing = scores + rest[min(start, len(terms))] >= least
+        rest = np.append(np.cumsum(high[::-1])[::-1], 0)  # the most that the terms from each place on can add
+        essential = int(np.argmax(rest < least)) if (rest < least).any() else len(query)
+        scores, found = query[:essential] @ postings[:essential], np.arange(len(ids))
+        for start in range(essential, len(query) + PROBED, PROBED):
+            competing = np.flatnonzero(scores + rest[min(start, len(query))] >= least)
             scores, found = scores[competing], found[competing]
-            probed = terms[start:start + PROBED]
-            scores = scores + query[probed] @ postings[np.ix_(probed, found)]
+            scores = scores + query[start:start + PROBED] @ postings[start:start + PROBED].take(found, axis=1)
     others = ids[found] != own_id
     found, scores = ids[found][others], scores[others].astype(np.int64)
     order = np.lexsort((found, ~scores))[:k]  # ~ reverses the order as - does, but has no overflow
@@ -83,7 +81,9 @@ def _search(k: int):
                 postings = np.frombuffer(row.postings, "<f8").reshape(row.dims, -1)
                 queries = np.frombuffer(row.query_postings, "<f8").reshape(row.query_dims, -1)
                 both = min(len(postings), len(queries))  # a component that one side lacks counts as 0
-                postings, queries = postings[:both], queries[:both].T
+                spread = np.abs(queries[:both]).sum(axis=1) * np.ptp(postings[:both], axis=1)
+                strongest = np.argsort(-spread)
+                postings, queries = postings[strongest], queries[strongest].T
                 seeds = queries @ postings[:, :SEEDS]
                 seeds[row.query_ids[:, None] == row.ids[None, :SEEDS]] = -np.inf
                 enough = seeds.shape[1] > k
