@@ -6,21 +6,29 @@ test is a violation: NULL passes every rule except not-null rules.
 
 All single-row rules of a table (not-null, length, pattern, domain, range,
 period, not-in-future) are evaluated in one pass over the table as an array
-of failed rules per row. Key uniqueness is an aggregation on the key, and
-every link is checked on *distinct* child key values first, so only orphan
-keys, not child rows, meet the parent table in a shuffle.
+of failed rules per row.
+
+Keys and links of all tables are checked together by ``audit``: every row
+states its own key and the keys it points at, and one aggregation over these
+statements finds the keys that several rows hold and those that are pointed at
+but held by none. Keys are counted before the shuffle, so a parent that most
+rows point at costs each task one row. Only the dangling keys, usually few,
+are then looked up among the rows that may hold them.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.frames import union_all
 from ..session import materialize
+from ..sources.registers import REGISTERS, stored_columns
 from ..sources.schemas import TABLES, Link, Table
 from ..sources.tables import Tables
 
@@ -31,9 +39,6 @@ AUDIT_KINDS = (COLUMNS, PRIMARY_KEY, FOREIGN_KEYS, PATTERNS, DOMAINS, RANGES)
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
 
-# Parents that grow in proportion to the activity tables that refer to them.
-ACTIVITY_PARENTS = frozenset({"trip", "ticket", "delay_log", "passenger"})
-
 
 def row_key(table: Table) -> Column:
     """The row's key columns as text joined by '|', a NULL part as ''."""
@@ -41,8 +46,10 @@ def row_key(table: Table) -> Column:
     return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
 
 
-def _text(c: Column) -> Column:
-    return c.cast("string")
+def row_key_sql(table: Table) -> str:
+    """``row_key`` as SQL text."""
+    parts = [f"coalesce(CAST(`{k}` AS STRING), '')" for k in table.key]
+    return parts[0] if len(parts) == 1 else f"concat_ws('|', {', '.join(parts)})"
 
 
 @dataclass(frozen=True)
@@ -91,7 +98,7 @@ def _single_row_rules(t: Table, kinds: tuple[int, ...], as_of: datetime | None)
             rules.append(_Rule(RANGES, f"range:{col}", bad, _as_text(col)))
     if PERIODS in kinds:
         for start, end in t.periods:
-            rules.append(_Rule(PERIODS, f"period:{start}:{end}", f"{_q(start)} > {_q(end)}",
+            rules.append(_Rule(PERIODS, f"period:{start}", f"{_q(start)} > {_q(end)}",
                                f"concat_ws('|', {_as_text(start)}, {_as_text(end)})"))
     if NOT_FUTURE in kinds and as_of is not None:
         for col in t.not_future:
@@ -217,49 +224,119 @@ def checked_links(db: Tables, table_names) -> list[tuple[str, Link]]:
             if db.has(link.parent) or _derived_shape(db, name, link)]
 
 
-def orphan_rows(db: Tables, child: str, link: Link, rows: DataFrame | None = None) -> DataFrame:
-    """Child rows whose link (all parts non-NULL) points at no parent row.
+class _Stored(NamedTuple):
+    """Rows as they are stored, and the tables they belong to: declared column -> stored column of each.
+
+    Where ``by_kind`` is set, the rows of a table are those of its ``kind``.
+    """
+
+    rows: DataFrame
+    tables: dict[str, dict[str, str]]
+    by_kind: bool
+
+
+def _stored_tables(db: Tables, names: list[str]) -> list[_Stored]:
+    """The tables in as few reads as possible: registers that share a file are read together."""
+    parts, files = [], {}
+    for name in names:
+        if name in REGISTERS and not db.supplied(name):
+            files.setdefault(REGISTERS[name].file, []).append(name)
+        else:
+            parts.append(_Stored(db[name], {name: {c: c for c in db[name].columns}}, False))
+    return parts + [_Stored(db.file(file), {n: stored_columns(n, db.file(file)) for n in kinds}, True)
+                    for file, kinds in files.items()]
+
+
+def _statements(stored: _Stored, of_table) -> DataFrame:
+    """Explode the SQL structs that ``of_table`` gives for each table; NULL ones are left out."""
+    arrays = {}
+    for name, columns in stored.tables.items():
+        items = of_table(TABLES[name], columns)
+        if items:
+            text = re.sub("`([a-z_]+)`", lambda m: f"`{columns[m[1]]}`", ", ".join(items))
+            arrays[name] = f"filter(array({text}), x -> x IS NOT NULL)"
+    if not arrays:
+        return None
+    if stored.by_kind:
+        cases = " ".join(f"WHEN '{name}' THEN {array}" for name, array in arrays.items())
+        return stored.rows.select(F.expr(f"inline(CASE kind {cases} END)"))
+    return stored.rows.select(F.expr(f"inline({next(iter(arrays.values()))})"))
+
+
+def _keys(columns) -> str:
+    """One or two key columns as the text fields k1 and k2 of a struct."""
+    first, second = [_as_text(c) for c in columns] if len(columns) > 1 else (_as_text(columns[0]), "''")
+    return f"'k1', {first}, 'k2', {second}"
 
-    A reference parent (routes, stops, vehicles, shapes: registers that grow
-    slowly) is anti-joined directly, and Spark's size check broadcasts it
-    when it is small. An activity parent (trips, tickets) is as large as the
-    child, so distinct child key values are anti-joined to it first and only
-    the orphan values are matched back to the child rows.
+
+def audit(db: Tables, table_names, kinds: tuple[int, ...] = (), links=(), as_of: datetime | None = None) -> DataFrame:
+    """Violations of single-row rules, of keys (``PRIMARY_KEY`` among ``kinds``) and of links, once each.
+
+    Rules and keys are those of ``table_names``; ``links`` are (child table, link) pairs. Links with a NULL part are
+    not checked, and key values compare as text. Every file is read once, and once more if its rows have links.
     """
-    cols = list(link.columns)
-    rows = db[child] if rows is None else rows
-    present = rows
-    for c in cols:
-        present = present.filter(F.col(c).isNotNull())
-    parent = _parent_keys(db, child, link)
-    if link.parent not in ACTIVITY_PARENTS:
-        return present.join(parent, cols, "left_anti")
-    orphans = present.select(*cols).distinct().join(parent, cols, "left_anti")
-    return present.join(orphans, cols, "left_semi")
+    parents = {link.parent for _, link in links}
+    names = list(dict.fromkeys([*table_names, *(c for c, _ in links),
+                                *("shape_point" if p == "shape" and not db.has(p) else p for p in parents)]))
+    stored = _stored_tables(db, names)
+
+    def present(link: Link) -> str:
+        return " AND ".join(f"`{c}` IS NOT NULL" for c in link.columns)
+
+    def facts(t: Table, columns: dict[str, str]) -> list[str]:
+        found = []
+        if t.name in table_names:
+            for rule in _single_row_rules(t, kinds, as_of):
+                if set(re.findall("`([a-z_]+)`", rule.failed)) <= set(columns):
+                    found.append(f"CASE WHEN {rule.failed} THEN named_struct('subject', '{t.name}', 'rule', '{rule.name}', "
+                                 f"{_keys(t.key)}, 'holders', 0) END")
+        held = [(t.name, t.key)] if t.name in parents or (t.name in table_names and PRIMARY_KEY in kinds) else []
+        if t.name == "shape_point" and "shape" in parents and not db.has("shape"):
+            held.append(("shape", ("shape_id",)))  # without a register of shapes, those with points exist
+        found += [f"named_struct('subject', '{name}', 'rule', CAST(NULL AS STRING), {_keys(key)}, 'holders', 1)" for name, key in held]
+        return found + [f"CASE WHEN {present(link)} THEN named_struct('subject', '{link.parent}', 'rule', CAST(NULL AS STRING), "
+                        f"{_keys(link.columns)}, 'holders', 0) END" for child, link in links if child == t.name]
+
+    def referrers(t: Table, columns: dict[str, str]) -> list[str]:
+        key = row_key_sql(t)
+        return [f"CASE WHEN {present(link)} THEN named_struct('subject', '{link.parent}', {_keys(link.columns)}, "
+                f"'table_name', '{t.name}', 'rule', 'fk:{link.columns[0]}', 'row_key', {key}) END"
+                for child, link in links if child == t.name]
+
+    parts = [x for x in (_statements(s, facts) for s in stored) if x is not None]
+    if not parts:
+        return _empty(db, VIOLATION_COLUMNS, ["string"] * 3)
+    judged = materialize(union_all(parts).groupBy("subject", "rule", "k1", "k2").agg(F.sum("holders").alias("holders"))
+                         .filter("rule IS NOT NULL OR holders <> 1"))
+    first, second = (F.coalesce(k, F.lit("")) for k in ("k1", "k2"))
+    in_two_parts = F.col("subject").isin([n for n in names if len(TABLES[n].key) > 1])
+    own = judged.filter(F.col("rule").isNotNull() | ((F.col("holders") > 1) & F.col("subject").isin(list(table_names))
+                                                     & F.lit(PRIMARY_KEY in kinds)))
+    found = [own.select(F.col("subject").alias("table_name"), F.coalesce("rule", F.lit("primary_key")).alias("rule"),
+                        F.when(in_two_parts, F.concat_ws("|", first, second)).otherwise(first).alias("row_key"))]
+    dangling = judged.filter("rule IS NULL AND holders = 0").select("subject", "k1", "k2")
+    pointing = union_all([x for x in (_statements(s, referrers) for s in stored) if x is not None])
+    if pointing is not None:
+        found.append(pointing.join(dangling, ["subject", "k1", "k2"], "left_semi").select(*VIOLATION_COLUMNS))
+    return union_all(found).distinct()
 
 
 def check_foreign_keys(db: Tables, table_names) -> DataFrame:
     """Rows whose links point at nothing, over every link whose parent is available."""
-    parts = []
-    for child, link in checked_links(db, table_names):
-        t = TABLES[child]
-        parts.append(orphan_rows(db, child, link)
-                     .select(F.lit(child).alias("table_name"), F.lit(f"fk:{link.columns[0]}").alias("rule"),
-                             row_key(t).alias("row_key")))
-    out = _union(parts)
-    return out.distinct() if out is not None else _empty(db, VIOLATION_COLUMNS, ["string"] * 3)
+    return audit(db, (), links=checked_links(db, table_names))
 
 
 def validate(db: Tables, table_names) -> DataFrame:
     """Every violation of columns, keys, links, patterns, domains and ranges, once each."""
-    single = single_row_violations(db, table_names, (COLUMNS, PATTERNS, DOMAINS, RANGES))
-    parts = [] if single is None else [single.select(*VIOLATION_COLUMNS)]
-    parts.append(check_primary_keys(db, table_names).select(*VIOLATION_COLUMNS))
-    for child, link in checked_links(db, table_names):
-        parts.append(orphan_rows(db, child, link)
-                     .select(F.lit(child).alias("table_name"), F.lit(f"fk:{link.columns[0]}").alias("rule"),
-                             row_key(TABLES[child]).alias("row_key")))
-    return _union(parts).distinct()
+    return audit(db, table_names, AUDIT_KINDS, checked_links(db, table_names))
+
+
+def validate_registers(db: Tables, as_of: datetime) -> DataFrame:
+    """Every violation in the registers, and of every link from or to one."""
+    registers = [name for name in REGISTERS if db.has(name)]
+    tables = [name for name in TABLES if db.has(name)]
+    links = [(child, link) for child, link in checked_links(db, tables) if child in registers or link.parent in registers]
+    return audit(db, registers, AUDIT_KINDS + (PERIODS, NOT_FUTURE), links, as_of)
 
 
 def quarantine(db: Tables, table_name: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

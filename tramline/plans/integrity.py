@@ -7,13 +7,16 @@ violation, so NULL passes every rule except not-null rules.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import integrity
 from ..session import output_dir
 from ..sources.schemas import OPERATIONAL_TABLES
 from ..sources.snapshots import snapshot_path, write_snapshot
-from ..sources.tables import load_tables, typed_row_counts
+from ..sources.tables import ALL_TABLES, load_tables, typed_row_counts
+from .reports import REPORTING_MOMENT
 
 # The tables with activity rows that the quarantine splits.
 ACTIVITY_TABLES = ("trip", "stop_time", "ticket", "payment", "delay_log", "capacity_log", "vehicle_log",
@@ -60,3 +63,11 @@ def validate_all(spark: SparkSession, root: str) -> DataFrame:
     out = output_dir(spark, "violations", root)
     write_snapshot(integrity.validate(load_tables(spark, root), OPERATIONAL_TABLES), out, "violations")
     return spark.read.parquet(snapshot_path(out, "violations"))
+
+
+def validate_registers(spark: SparkSession, root: str, as_of: datetime = REPORTING_MOMENT) -> DataFrame:
+    """Every violation in registers, rosters and stored records and of the links between them and the other tables,
+    once per (table, rule, row key), as stored for later jobs."""
+    out = output_dir(spark, "register_violations", root)
+    write_snapshot(integrity.validate_registers(load_tables(spark, root, names=ALL_TABLES), as_of), out, "violations")
+    return spark.read.parquet(snapshot_path(out, "violations"))

@@ -5,10 +5,8 @@ declared column rules, one SELECT per rule."""
 from ..sources.schemas import OPERATIONAL_TABLES, TABLES
 
 _RE2_PATTERNS = {
-    # The registration rule in RE2 syntax, which has no look-around: a whole
-    # match of the allowed characters, and no line break at the end.
-    ("vehicle", "registration_number"):
-        "regexp_full_match(registration_number, '[A-Z0-9\\s-]{2,20}') AND NOT suffix(registration_number, chr(10))",
+    # In this dialect \s leaves out the vertical tab.
+    ("vehicle", "registration_number"): "regexp_full_match(registration_number, '[A-Z0-9\\s\\x0B-]{2,20}')",
 }
 
 

@@ -138,12 +138,11 @@ NOTIFICATION_STATUS = ("PENDING", "SENT", "FAILED", "READ")
 GRANT_STATUS = ("ACTIVE", "EXPIRED", "REVOKED", "PENDING")
 COMPLAINT_STATUS = ("OPEN", "IN_PROGRESS", "RESOLVED", "CLOSED", "REJECTED")
 
-# Whole-value patterns (Java regex, anchored with ^ and \z so that a trailing
-# newline fails). A registration is 2 to 20 capitals, digits, hyphens or white
-# space, and its last character is not a line break.
+# Whole-value patterns (Java regex, anchored with ^ and \z, so that a trailing
+# line break counts as any other white space).
 EMAIL_PATTERN = r"^(?i)[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\z"
 PHONE_PATTERN = r"^\+?[0-9\s()-]{7,20}\z"
-REGISTRATION_PATTERN = r"^[A-Z0-9\s-]{1,19}[A-Z0-9 \t\x0B\f\r-]\z"
+REGISTRATION_PATTERN = r"^[A-Z0-9\s-]{2,20}\z"
 LICENSE_PATTERN = r"^[A-Z0-9-]{3,30}\z"
 
 # Numeric bounds: (lower, lower_inclusive, upper, upper_inclusive); None is open.

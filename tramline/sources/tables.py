@@ -12,8 +12,12 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .registers import REGISTERS, register_rows
 from .schemas import OPERATIONAL_TABLES, TABLES
 
+# The operational extract and the registers that come with it.
+ALL_TABLES = OPERATIONAL_TABLES + tuple(REGISTERS)
+
 
 class SchemaMismatch(ValueError):
     """A file lacks a declared column or holds it in another type."""
@@ -64,6 +68,8 @@ class Tables(Mapping):
         self.fmt = fmt
         self.verify = verify
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = frozenset(self._frames)
+        self._files: dict[str, DataFrame] = {}
         # Tables that can be read from ``root``: by default the operational extract.
         self.names = tuple(names) if names is not None else (OPERATIONAL_TABLES if root else ())
 
@@ -77,10 +83,23 @@ class Tables(Mapping):
                 raise KeyError(name)
             if self.root is None:
                 raise KeyError(f"table {name} was not supplied")
-            self._frames[name] = read_table(self.spark, table_path(self.root, name, self.fmt),
-                                            name, self.fmt, self.verify)
+            if name in REGISTERS:
+                self._frames[name] = register_rows(name, self.file(REGISTERS[name].file))
+            else:
+                self._frames[name] = read_table(self.spark, table_path(self.root, name, self.fmt),
+                                                name, self.fmt, self.verify)
         return self._frames[name]
 
+    def file(self, name: str) -> DataFrame:
+        """A file that holds several registers, as it is."""
+        if name not in self._files:
+            self._files[name] = self.spark.read.format(self.fmt).load(table_path(self.root, name, self.fmt))
+        return self._files[name]
+
+    def supplied(self, name: str) -> bool:
+        """Whether the table was given as a DataFrame instead of being read from ``root``."""
+        return name in self._given
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLES:
             raise AttributeError(name)
@@ -104,8 +123,7 @@ class Tables(Mapping):
         return (rows.select(*dict.fromkeys([*TABLES[name].key, *columns])) if columns else rows).distinct()
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        merged = dict(self._frames)
-        merged.update(frames)
+        merged = {name: self._frames[name] for name in self._given} | frames
         return Tables(self.spark, self.root, self.fmt, merged, self.verify, self.names)
 
 
@@ -113,8 +131,8 @@ def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", verify: bo
                 names: tuple[str, ...] | None = None) -> Tables:
     """IO entry point: a typed, lazily loaded view of the tables under ``root``.
 
-    ``names`` lists the tables present there (default: the twelve operational
-    tables); registers that are not listed count as absent.
+    ``names`` lists the tables to use (default: the twelve operational tables;
+    ``ALL_TABLES`` adds the registers); tables that are not listed count as absent.
     """
     return Tables(spark, root, fmt, verify=verify, names=names)
 
