@@ -39,15 +39,20 @@ def time_dimension(spark: SparkSession, start: datetime = CALENDAR_START,
 
 
 def vehicle_info(db: Tables) -> DataFrame:
-    """Vehicles with their registration, model, type and status."""
-    return db.vehicle.select("vehicle_id", "registration_number", F.col("model").alias("vehicle_model"),
-                             "vehicle_type_id", F.col("status").alias("vehicle_status"))
+    """Vehicles with their registration, model, status and the name of their type, NULL for an unknown one."""
+    types = db.vehicle_type.select("vehicle_type_id", F.col("type_name").alias("vehicle_type"))
+    return (db.vehicle.join(types, "vehicle_type_id", "left")
+            .select("vehicle_id", "registration_number", F.col("model").alias("vehicle_model"), "vehicle_type",
+                    F.col("status").alias("vehicle_status")))
 
 
-def driver_info(db: Tables) -> DataFrame:
-    """Drivers with their name (first name, a space, last name) and licence."""
+def driver_info(db: Tables, employed: str = "inner") -> DataFrame:
+    """Drivers with their name (first name, a space, last name) and licence.
+
+    With ``employed="left"``, drivers without a known employee stay, without a name.
+    """
     employee = db.employee.select("employee_id", "first_name", "last_name")
-    return (db.driver.join(employee, "employee_id")
+    return (db.driver.join(employee, "employee_id", employed)
             .select("driver_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("driver_name"),
                     "license_number"))
 
@@ -60,8 +65,3 @@ def stop_info(db: Tables) -> DataFrame:
                 .select("stop_id", "vehicle_type_id", "stop_name", "latitude", "longitude", "zone_name"))
     return stops.select("stop_id", "vehicle_type_id", "stop_name", "latitude", "longitude",
                         F.lit(None).cast("string").alias("zone_name"))
-
-
-def stop_names(db: Tables) -> DataFrame:
-    """Stop name by full stop key (stop id and vehicle type)."""
-    return db.stops.select("stop_id", F.col("vehicle_type_id").alias("stop_vt"), "stop_name")

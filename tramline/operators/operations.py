@@ -24,15 +24,18 @@ from pyspark.sql import functions as F
 from ..functions.frames import union_all
 from ..functions.calendar import wall_clock
 from ..session import materialize
+from ..sources.registers import REGISTERS
 from ..sources.schemas import TABLES
 from ..sources.tables import Tables
 from .olap import CORRECTED, REFERENCE, _check_semantics
 from .reports import seconds_of_day
 from .rules import (
-    CANCELLATION_NOTICE,
     DELAY_NOTICE_ENGLISH,
     DELAY_NOTICE_LOCAL,
+    cancellation_notifications,
     delay_message,
+    delay_notifications,
+    severe_delay_cancellations,
     valid_holders,
 )
 
@@ -110,6 +113,15 @@ def assign_ids(existing: DataFrame, rows: DataFrame, id_col: str, order_col: str
             .drop("_bucket", "_offset"))
 
 
+def _numbered(db: Tables, table: str, rows: DataFrame, order_col: str = "request_seq") -> DataFrame:
+    """``rows`` with new ids for ``table``. Registers that are stored in one file share their ids."""
+    key = TABLES[table].key[0]
+    if table in REGISTERS and not db.supplied(table):
+        file, stored = REGISTERS[table]
+        return assign_ids(db.file(file), rows, key, order_col, existing_col=stored[key])
+    return assign_ids(db[table], rows, key, order_col)
+
+
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Select a table's declared columns in order, typed as declared."""
     cols = []
@@ -148,7 +160,7 @@ def _queued(db: Tables, notices: DataFrame, *order: str) -> dict[str, DataFrame]
     """The notification table with ``notices`` appended under new ids, in ``order``; nothing where that table is absent."""
     if not db.has("notification"):
         return {}
-    numbered = assign_ids(db.notification, notices.withColumn("_order", F.struct(*order)), "notification_id", "_order")
+    numbered = _numbered(db, "notification", notices.withColumn("_order", F.struct(*order)), "_order")
     return {"notification": _conform(db.notification, "notification").unionByName(_conform(numbered, "notification"))}
 
 
@@ -219,14 +231,9 @@ def cancel_trips(db: Tables, requests: DataFrame, as_of: datetime) -> Outcome:
     trip = (db.trip.join(hit, "trip_id", "left")
             .withColumn("status", F.when(F.col("_hit"), F.lit("CANCELLED")).otherwise(F.col("status")))
             .drop("_hit"))
-    holders = valid_holders(db.ticket)
-    notices = (requests.select("request_seq", "trip_id", "reason").join(holders, "trip_id")
-               .select("request_seq", "passenger_id", "trip_id",
-                       F.lit(None).cast("long").alias("delay_log_id"),
-                       F.concat(F.lit(CANCELLATION_NOTICE), F.col("reason")).alias("message"),
-                       F.lit("CANCELLATION").alias("notification_type"),
-                       wall_clock(as_of).alias("sent_time"),
-                       F.lit("PENDING").alias("status")))
+    notices = (cancellation_notifications(requests.select("request_seq", "trip_id", "reason"), db.ticket)
+               .select("request_seq", "passenger_id", "trip_id", F.lit(None).cast("long").alias("delay_log_id"), "message",
+                       "notification_type", wall_clock(as_of).alias("sent_time"), "status"))
     per_request = notices.groupBy("request_seq").agg(F.count(F.lit(1)).alias("_n"))
     results = (known.join(per_request, "request_seq", "left")
                .select(*requests.columns, "applied",
@@ -286,6 +293,21 @@ def report_delays(db: Tables, requests: DataFrame, as_of: datetime, semantics: s
                    {"new_notifications": notices, "new_delays": delay_rows})
 
 
+def disruption_notices(db: Tables, as_of: datetime) -> DataFrame:
+    """New notification rows for every delay record and for every trip that a severe delay cancels.
+
+    Each valid ticket holder gets one notice per delay record and one per cancellation. Repeated records count once.
+    The ids follow the highest one given, without gaps.
+    """
+    delays = db.unique("delay_log", "trip_id", "delay_minutes", "delay_reason")
+    delayed = delay_notifications(delays, db.ticket).withColumnRenamed("delay_id", "delay_log_id")
+    cancelled = (cancellation_notifications(severe_delay_cancellations(delays), db.ticket).drop("reason")
+                 .withColumn("delay_log_id", F.lit(None).cast("long")))
+    notices = delayed.unionByName(cancelled).withColumn("sent_time", wall_clock(as_of))
+    order = F.struct("notification_type", "delay_log_id", "trip_id", "passenger_id")
+    return _conform(_numbered(db, "notification", notices.withColumn("_order", order), "_order"), "notification")
+
+
 # --------------------------------------------------------------------------- tickets
 
 def refund_tickets(db: Tables, requests: DataFrame) -> Outcome:
@@ -376,7 +398,7 @@ def assign_discounts(db: Tables, requests: DataFrame, as_of: datetime) -> Outcom
                          ("no_officer", ~F.col("_officer"))])
     judged = resolve_conflicts(r, ["passenger_id", "discount_id"], own, F.col("_active"), "already_active")
     accepted = judged.filter(F.col("outcome") == ACCEPTED)
-    rows = assign_ids(db.passenger_discount, accepted, "passenger_discount_id")
+    rows = _numbered(db, "passenger_discount", accepted)
     new = apply_defaults("passenger_discount", rows.select(
         "passenger_discount_id", "passenger_id", "discount_id", "officer_id", "expiry_date",
         F.lit(as_of.date()).alias("assigned_date"), F.lit("ACTIVE").alias("status")), as_of)
@@ -401,7 +423,7 @@ def schedule_drivers(db: Tables, requests: DataFrame, as_of: datetime) -> Outcom
     judged = resolve_conflicts(r.withColumn("_date_key", key_date), ["driver_id", "_date_key"], own,
                                F.col("_booked"), "already_scheduled").drop("_date_key")
     accepted = judged.filter(F.col("outcome") == ACCEPTED)
-    rows = assign_ids(db.driver_schedule, accepted, "driver_schedule_id")
+    rows = _numbered(db, "driver_schedule", accepted)
     new = apply_defaults("driver_schedule", rows.select(
         "driver_schedule_id", "driver_id", "trip_id", "shift_id", "shift_start", "shift_end", "schedule_date"), as_of)
     roster = _conform(db.driver_schedule, "driver_schedule").unionByName(new)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables
-from .dimensions import driver_info
+from .dimensions import driver_info, vehicle_info
 from .olap import CORRECTED, REFERENCE, _check_semantics, at_least_one, counted_ticket
 
 ACTIVE_TRIP_STATUSES = ("SCHEDULED", "IN_PROGRESS")
@@ -61,6 +61,29 @@ def active_trips_with_drivers(db: Tables) -> DataFrame:
     return active_trips(db).join(driver_info(db), "driver_id")
 
 
+def trip_manifests(db: Tables) -> DataFrame:
+    """One document per active trip for its crew: vehicle, driver and the named holders of VALID tickets.
+
+    Every lookup is optional, so an unknown driver, passenger or type leaves a NULL and loses neither trip nor
+    ticket. ``tickets`` is in order of ticket_id, and empty for a trip without any.
+    """
+    trips = db.trip.filter(active_trip()).select("trip_id", "trip_date", "route_id", "vehicle_id", "driver_id")
+    types = db.ticket_type.select("ticket_type_id", F.col("name").alias("ticket_type"))
+    holders = (db.ticket.filter(F.col("status") == "VALID").join(trips.select("trip_id"), "trip_id", "left_semi")
+               .join(db.passenger.select("passenger_id", _person_name().alias("passenger_name")), "passenger_id", "left")
+               .join(types, "ticket_type_id", "left")
+               .join(db.discount.select("discount_id", "discount_name"), "discount_id", "left")
+               .join(_stop_name(db, "start_stop_id", "start_stop_vt", "from_stop"), ["start_stop_id", "start_stop_vt"], "left")
+               .join(_stop_name(db, "end_stop_id", "end_stop_vt", "to_stop"), ["end_stop_id", "end_stop_vt"], "left"))
+    ticket = F.struct("ticket_id", "passenger_name", "ticket_type", "discount_name", "from_stop", "to_stop")
+    of_trips = holders.groupBy("trip_id").agg(F.array_sort(F.collect_list(ticket)).alias("tickets"))
+    vehicles = vehicle_info(db).select("vehicle_id", "registration_number", "vehicle_type")
+    return (trips.join(db.route.select("route_id", "route_name"), "route_id", "left").join(vehicles, "vehicle_id", "left")
+            .join(driver_info(db, employed="left"), "driver_id", "left").join(of_trips, "trip_id", "left")
+            .select("trip_id", "trip_date", "route_name", "registration_number", "vehicle_type", "driver_name", "license_number",
+                    F.coalesce("tickets", F.array().cast(of_trips.schema["tickets"].dataType)).alias("tickets")))
+
+
 def route_timetable(db: Tables) -> DataFrame:
     """Every planned stop call with its trip, route and stop (matched on the full stop key)."""
     trips = db.trip.select("trip_id", "trip_date", "direction_id", "route_id")

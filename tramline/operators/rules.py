@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import Tables
@@ -20,6 +20,8 @@ DELAY_NOTICE_LOCAL = ("Возењето доцни ", " мин. Причина:
 DELAY_NOTICE_ENGLISH = ("Your trip is delayed by ", " min. Reason: ")
 CANCELLATION_NOTICE = "Your trip has been cancelled. Reason: "
 
+SEVERE_DELAY = 60  # minutes after which a trip is cancelled
+
 
 def delay_message(minutes, reason, template=DELAY_NOTICE_LOCAL):
     return F.concat(F.lit(template[0]), F.col(minutes).cast("string"), F.lit(template[1]), F.col(reason))
@@ -39,13 +41,21 @@ def expired_ticket_changes(tickets: DataFrame, as_of: datetime) -> DataFrame:
                                         F.lit("EXPIRED").alias("new_status"))
 
 
+def _ended(as_of: datetime) -> Column:
+    return (F.col("status") == "ACTIVE") & (F.col("end_date") < F.lit(as_of.date()))
+
+
 def expire_passes(passes: DataFrame, as_of: datetime) -> DataFrame:
     """The pass table with ACTIVE passes that ended before the as-of date set to EXPIRED."""
-    ended = (F.col("status") == "ACTIVE") & (F.col("end_date") < F.lit(as_of.date()))
-    return passes.withColumn("status", F.when(F.coalesce(ended, F.lit(False)), F.lit("EXPIRED"))
+    return passes.withColumn("status", F.when(F.coalesce(_ended(as_of), F.lit(False)), F.lit("EXPIRED"))
                              .otherwise(F.col("status")))
 
 
+def expired_pass_changes(passes: DataFrame, as_of: datetime) -> DataFrame:
+    """The passes that ``expire_passes`` changes: pass_id, old_status, new_status."""
+    return passes.filter(_ended(as_of)).select("pass_id", F.col("status").alias("old_status"), F.lit("EXPIRED").alias("new_status"))
+
+
 def guard_vehicle_deletes(db: Tables, vehicle_ids: DataFrame) -> DataFrame:
     """For each requested vehicle id: blocked when an active trip uses it."""
     busy = db.trip.filter(active_trip()).select("vehicle_id").distinct().withColumn("busy", F.lit(True))
@@ -80,6 +90,19 @@ def delay_notifications(delays: DataFrame, tickets: DataFrame,
                     delay_message("delay_minutes", "delay_reason", template).alias("message")))
 
 
+def severe_delay_cancellations(delays: DataFrame) -> DataFrame:
+    """(trip_id, reason): a cancellation for each trip with a delay of ``SEVERE_DELAY`` minutes or more."""
+    return (delays.filter(F.col("delay_minutes") >= SEVERE_DELAY).select("trip_id").distinct()
+            .withColumn("reason", F.lit("Severe delay")))
+
+
+def cancellation_notifications(cancelled: DataFrame, tickets: DataFrame) -> DataFrame:
+    """``cancelled`` (trip_id, reason, ...) with one PENDING CANCELLATION notice per distinct valid ticket holder."""
+    return (cancelled.join(valid_holders(tickets), "trip_id")
+            .withColumns({"notification_type": F.lit("CANCELLATION"), "status": F.lit("PENDING"),
+                          "message": F.concat(F.lit(CANCELLATION_NOTICE), F.col("reason"))}))
+
+
 def driver_double_bookings(existing: DataFrame, rows: DataFrame, id_col: str = "driver_schedule_id") -> DataFrame:
     """New roster rows rejected because another row (of the table or the batch)
     with a different id has the same driver and date. A row without an id differs

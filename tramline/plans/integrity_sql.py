@@ -62,6 +62,48 @@ _LINKS = [
 ]
 
 
+# Links from or to a register: child, column, parent, key.
+DELIVERED_LINKS = [
+    ("stops", "zone_id", "zone", "zone_id"),
+    ("stops", "vehicle_type_id", "vehicle_type", "vehicle_type_id"),
+    ("route", "vehicle_type_id", "vehicle_type", "vehicle_type_id"),
+    ("shape_point", "vehicle_type_id", "vehicle_type", "vehicle_type_id"),
+    ("vehicle", "vehicle_type_id", "vehicle_type", "vehicle_type_id"),
+    ("trip", "vehicle_type_id", "vehicle_type", "vehicle_type_id"),
+    ("stop_time", "vehicle_type_id", "vehicle_type", "vehicle_type_id"),
+    ("trip", "driver_id", "driver", "driver_id"),
+    ("driver", "employee_id", "employee", "employee_id"),
+    ("conductor", "employee_id", "employee", "employee_id"),
+    ("discount_officer", "employee_id", "employee", "employee_id"),
+    ("driver_schedule", "driver_id", "driver", "driver_id"),
+    ("driver_schedule", "trip_id", "trip", "trip_id"),
+    ("driver_schedule", "shift_id", "shift", "shift_id"),
+    ("conductor_schedule", "conductor_id", "conductor", "conductor_id"),
+    ("conductor_schedule", "trip_id", "trip", "trip_id"),
+    ("conductor_schedule", "shift_id", "shift", "shift_id"),
+    ("fare_rule", "zone_id", "zone", "zone_id"),
+    ("fare_rule", "ticket_type_id", "ticket_type", "ticket_type_id"),
+    ("fare_rule", "route_id", "route", "route_id"),
+    ("ticket", "passenger_id", "passenger", "passenger_id"),
+    ("ticket", "ticket_type_id", "ticket_type", "ticket_type_id"),
+    ("ticket", "fare_rule_id", "fare_rule", "fare_rule_id"),
+    ("ticket", "discount_id", "discount", "discount_id"),
+    ("payment", "passenger_id", "passenger", "passenger_id"),
+    ("subscription_pass", "passenger_id", "passenger", "passenger_id"),
+    ("subscription_pass", "ticket_type_id", "ticket_type", "ticket_type_id"),
+    ("subscription_pass", "zone_id", "zone", "zone_id"),
+    ("notification", "passenger_id", "passenger", "passenger_id"),
+    ("notification", "trip_id", "trip", "trip_id"),
+    ("notification", "delay_log_id", "delay_log", "delay_id"),
+    ("passenger_discount", "passenger_id", "passenger", "passenger_id"),
+    ("passenger_discount", "discount_id", "discount", "discount_id"),
+    ("passenger_discount", "officer_id", "discount_officer", "officer_id"),
+    ("complaint", "passenger_id", "passenger", "passenger_id"),
+    ("complaint", "trip_id", "trip", "trip_id"),
+    ("complaint", "employee_id", "employee", "employee_id"),
+]
+
+
 def _fk(child, cols, parent, pcols) -> str:
     present = " AND ".join(f"c.{c} IS NOT NULL" for c in cols)
     match = " AND ".join(f"p.{p} = c.{c}" for c, p in zip(cols, pcols))

@@ -50,10 +50,17 @@ def register_rows(name: str, file: DataFrame) -> DataFrame:
     """The rows of one register with its declared columns; those not delivered are NULL."""
     stored = stored_columns(name, file)
     return file.filter(F.col("kind") == name).select(
-        *(F.col(stored[c.name]).alias(c.name) if c.name in stored else F.lit(None).cast(c.dtype).alias(c.name)
+        *((F.col(stored[c.name]) if c.name in stored else F.lit(None)).cast(c.dtype).alias(c.name)
           for c in TABLES[name].columns))
 
 
+def as_stored(name: str, rows: DataFrame, file: DataFrame) -> DataFrame:
+    """Rows of a register as rows of its ``file``."""
+    stored = {column: declared for declared, column in stored_columns(name, file).items()} | {"kind": None}
+    return rows.select(*((F.lit(name) if f.name == "kind" else F.col(stored[f.name]) if f.name in stored else F.lit(None))
+                         .cast(f.dataType).alias(f.name) for f in file.schema))
+
+
 def read_requests(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The requests of one kind; ``request_seq`` is the order in which they were made."""
     return spark.read.parquet(path).filter(F.col("kind") == kind).withColumn("request_seq", F.col("request_id"))

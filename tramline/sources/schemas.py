@@ -6,9 +6,9 @@ string length in characters, ``=value`` a default applied to omitted columns
 (``today`` and ``now`` take the reporting moment). Time of day columns
 (``tod``) are ``int`` seconds since midnight.
 
-The twelve operational tables (network, service, telemetry and sales) are the
-ones delivered as files; the registers (people, fares, rosters, notices) are
-declared so that the jobs which use them can type and check them too.
+The twelve operational tables (network, service, telemetry and sales) have a
+file each; ``registers`` tells where the others (people, fares, rosters,
+notices) are stored.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ _add(_table("agency", [
 ], ["agency_id"], patterns={"agency_email": EMAIL_PATTERN, "agency_phone": PHONE_PATTERN},
     serial="agency_id"))
 _add(_table("discount", [
-    "discount_id int !", "discount_name str ! <=100 ='General Discount'",
+    "discount_id long !", "discount_name str ! <=100 ='General Discount'",
     "discount_percentage dec(5,2) ! =0.00", "description str", "eligibility_criteria str",
     "valid_from date =today", "valid_to date",
 ], ["discount_id"], ranges={"discount_percentage": PERCENT}, periods=(("valid_from", "valid_to"),),
@@ -175,7 +175,7 @@ _add(_table("zone", [
     "zone_id str ! <=50", "zone_name str ! <=100 ='Unnamed Zone'", "zone_number int", "description str",
 ], ["zone_id"], ranges={"zone_number": AT_LEAST_ZERO}))
 _add(_table("vehicle_type", [
-    "vehicle_type_id int !", "type_name str ! <=50 ='Unknown Type'", "description str",
+    "vehicle_type_id long !", "type_name str ! <=50 ='Unknown Type'", "description str",
 ], ["vehicle_type_id"], serial="vehicle_type_id"))
 _add(_table("stops", [
     "stop_id str ! <=50", "stop_name str ! <=100 ='Unnamed Stop'", "latitude dec(10,7) !",
@@ -259,7 +259,7 @@ _add(_table("conductor", [
     "hire_role_date date =today",
 ], ["conductor_id"], links=(_link("employee_id", "employee", "employee_id"),)))
 _add(_table("shift", [
-    "shift_id int !", "shift_name str ! <=50 ='Regular Shift'", "start_time tod !", "end_time tod !",
+    "shift_id long !", "shift_name str ! <=50 ='Regular Shift'", "start_time tod !", "end_time tod !",
     "description str",
 ], ["shift_id"], serial="shift_id"))
 
@@ -325,7 +325,7 @@ _add(_table("fuel_log", [
 
 # ----------------------------------------------------------------- rosters
 _add(_table("driver_schedule", [
-    "driver_schedule_id long !", "driver_id str ! <=50", "trip_id str ! <=50", "shift_id int !",
+    "driver_schedule_id long !", "driver_id str ! <=50", "trip_id str ! <=50", "shift_id long !",
     "shift_start ts", "shift_end ts", "schedule_date date =today",
 ], ["driver_schedule_id"], links=(
     _link("driver_id", "driver", "driver_id"),
@@ -333,7 +333,7 @@ _add(_table("driver_schedule", [
     _link("shift_id", "shift", "shift_id"),
 ), periods=(("shift_start", "shift_end"),), serial="driver_schedule_id"))
 _add(_table("conductor_schedule", [
-    "conductor_schedule_id long !", "conductor_id str ! <=50", "trip_id str ! <=50", "shift_id int !",
+    "conductor_schedule_id long !", "conductor_id str ! <=50", "trip_id str ! <=50", "shift_id long !",
     "shift_start ts", "shift_end ts", "schedule_date date =today",
 ], ["conductor_schedule_id"], links=(
     _link("conductor_id", "conductor", "conductor_id"),
@@ -350,12 +350,12 @@ _add(_table("passenger", [
     patterns={"email": EMAIL_PATTERN, "phone": PHONE_PATTERN},
     not_future=("date_of_birth", "registration_date")))
 _add(_table("ticket_type", [
-    "ticket_type_id int !", "name str ! <=50 ='Standard Ticket'", "description str",
+    "ticket_type_id long !", "name str ! <=50 ='Standard Ticket'", "description str",
     "validity_duration int", "base_price dec(8,2)",
 ], ["ticket_type_id"], ranges={"validity_duration": ABOVE_ZERO, "base_price": AT_LEAST_ZERO},
     serial="ticket_type_id"))
 _add(_table("fare_rule", [
-    "fare_rule_id int !", "zone_id str ! <=50", "ticket_type_id int !", "agency_id int !",
+    "fare_rule_id long !", "zone_id str ! <=50", "ticket_type_id long !", "agency_id long !",
     "route_id str <=50", "price dec(8,2) ! =0.00", "valid_from date =today", "valid_to date",
 ], ["fare_rule_id"], links=(
     _link("zone_id", "zone", "zone_id"),
@@ -387,7 +387,7 @@ _add(_table("payment", [
 ), domains={"payment_method": PAYMENT_METHOD, "payment_status": PAYMENT_STATUS},
     ranges={"amount": ABOVE_ZERO}))
 _add(_table("subscription_pass", [
-    "pass_id str ! <=50", "passenger_id str ! <=50", "ticket_type_id int", "zone_id str <=50",
+    "pass_id str ! <=50", "passenger_id str ! <=50", "ticket_type_id long", "zone_id str <=50",
     "pass_type str <=50 ='MONTHLY'", "start_date date =today", "end_date date", "price dec(8,2)",
     "status str <=20 ='ACTIVE'",
 ], ["pass_id"], links=(
@@ -407,7 +407,7 @@ _add(_table("notification", [
 ), domains={"notification_type": NOTIFICATION_TYPE, "status": NOTIFICATION_STATUS},
     serial="notification_id"))
 _add(_table("passenger_discount", [
-    "passenger_discount_id long !", "passenger_id str ! <=50", "discount_id int !", "officer_id str <=50",
+    "passenger_discount_id long !", "passenger_id str ! <=50", "discount_id long !", "officer_id str <=50",
     "assigned_date date =today", "expiry_date date", "status str <=20 ='ACTIVE'",
 ], ["passenger_discount_id"], links=(
     _link("passenger_id", "passenger", "passenger_id"),
