@@ -202,8 +202,42 @@ def test_large_classes_are_sampled_and_small_ones_kept_whole(spark):
     assert toxicity._labelled(labels.limit(0), 400).count() == 0
 
 
+def test_gains_equal_the_kneser_ney_formula(spark):
+    """Every expression of the corpus counts, however rare: the model leaves out only what cancels out."""
+    texts = [prose(i, 60, "abcd") for i in range(40)] + ODD
+    labels = {i: i % 2 for i in range(30)}
+    docs, table = documents(spark, texts), spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")
+    model = toxicity.train_toxicity(docs, table, F.col("doc_id") % 5 == 0)
+
+    def parts(text):
+        words = toxicity.folded(text).decode("latin-1").split()
+        return [f" {word} "[max(end - toxicity.ORDER + 2, 0):end + 2] for word in words for end in range(len(word) + 1)]
+
+    classes = [Counter(e for i, c in labels.items() if c == k for e in parts(texts[i])) for k in (0, 1)]
+    suffixes = {e[k:] for text in texts for e in parts(text) for k in range(len(e))}
+    after = Counter(e[1:] for e in suffixes if len(e) > 1)
+
+    def shared(e):
+        if not e:
+            return 1 / 256
+        same = [n for s, n in after.items() if s[:-1] == e[:-1]]
+        return (max(after[e] - 0.75, 0) + 0.75 * len(same) * shared(e[1:])) / sum(same)
+
+    def likelihood(count, e):
+        same = [n for s, n in count.items() if s[:-1] == e[:-1]]
+        taken = sum(min(n, toxicity.DISCOUNT) for n in same)
+        return (max(count[e] - toxicity.DISCOUNT, 0) + taken * shared(e[1:])) / sum(same) if same else shared(e[1:])
+
+    for text in (texts[1], texts[35]):
+        want = [np.log(likelihood(classes[1], e)) - np.log(likelihood(classes[0], e)) for e in parts(text)]
+        assert np.allclose(model.gains(toxicity.folded(text)), want, atol=1e-4)
+
+
 def test_long_texts_are_scored_in_pieces(monkeypatch):
-    text, model = prose(5, 3000), toxicity.ToxicityModel.from_counts(np.arange(97, 110, dtype=np.uint64), np.arange(13.0), np.arange(13.0)[::-1])
+    seen, contexts = np.arange(97, 110, dtype=np.uint64), np.zeros(1, np.uint64)
+    counts = np.array([np.arange(13.0), np.arange(13.0)[::-1]])
+    totals, less = counts.sum(axis=1, keepdims=True), np.minimum(counts, toxicity.DISCOUNT).sum(axis=1, keepdims=True)
+    text, model = prose(5, 3000), toxicity.ToxicityModel.from_counts(seen, np.full(13, 0.1), counts, contexts, totals, less)
     whole = model.features([text, "a"])
     monkeypatch.setattr(toxicity, "PIECE", 100)
     assert np.allclose(model.features([text, "a"]), whole)

@@ -1,10 +1,12 @@
 """Toxicity scores from two Kneser-Ney language models, one for each class.
 
-Both models give the likelihood of each letter after up to five others of its word. The
+Both models give the likelihood of each letter after up to seven others of its word. The
 toxic model has counted texts labelled toxic, the ordinary one those labelled otherwise. For
-rare expressions both fall back to the same counts: in how many places a letter follows a
-shorter beginning, over all texts of the corpus, with or without a label. So the two differ only
+rare expressions both fall back to the same counts: after how many different letters an
+expression stands, over all texts of the corpus, with or without a label. So the two differ only
 where a class has evidence of its own, and an inflected insult still counts by its stem.
+Where neither class has seen an expression more often than the discount takes off, the shared
+likelihood cancels out. Such expressions need no entry in the model, and none is left out otherwise.
 
 A text is compared by the difference of its two log-likelihoods: per letter over the whole
 text, so that its length doesn't matter, and per letter of the word that speaks most for
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tramline.session import materialize
 
-ORDER = 6
-DISCOUNT = 0.75
-LEAST_RATE = 2e-6  # of the letters of a class or of the corpus, for an expression of its own; so at most 500,000 of each
+ORDER = 8
+DISCOUNT = 2  # of a class's counts: what a class has seen once or twice may be chance
+SHARED_DISCOUNT = 0.75
 LABELLED_DOCUMENTS = 200_000  # of each class that the class models count, by the hash of the id; the corpus counts have no such bound
 CALIBRATION_DOCUMENTS = 2000  # of each class at most
 THRESHOLD = 0.3
@@ -44,7 +46,7 @@ def folded(text: str | None) -> bytes:
 
 
 def expressions(text: bytes) -> np.ndarray:
-    """For each byte but the first, it and up to five before it, back to the space before its word, as one number."""
+    """For each byte but the first, it and up to seven before it, back to the space before its word, as one number."""
     b = np.frombuffer(text, np.uint8)
     out, inside = b[1:].astype(np.uint64), np.ones(max(len(b) - 1, 0), bool)
     for k in range(1, min(ORDER, len(b))):
@@ -55,21 +57,41 @@ def expressions(text: bytes) -> np.ndarray:
     return out
 
 
-def _length(expressions_: np.ndarray) -> np.ndarray:
-    return 1 + sum((expressions_ >> np.uint64(8 * k) > 0).astype(np.uint64) for k in range(1, ORDER))
+def _suffix(column: str, letters: int) -> Column:
+    """The last ``letters`` of an expression; shorter ones stay."""
+    return F.col(column).bitwiseAND((1 << 8 * letters) - 1) if letters < 8 else F.col(column)
 
 
-def _shared_backoff(seen: np.ndarray) -> np.ndarray:
-    """For each expression the probability of its last letter after one letter less, from the number of different expressions."""
-    shorter = seen & ((np.uint64(1) << (np.uint64(8) * (_length(seen) - np.uint64(1)))) - np.uint64(1))
-    types, back, count = np.unique(shorter, return_inverse=True, return_counts=True)
-    context, at = np.unique(types >> np.uint64(8), return_inverse=True)
-    longer = _length(types) > 1
-    below = np.full(len(types), 1 / 256)
-    if longer.any():
-        below[longer] = _shared_backoff(types[longer])
-    total, different = np.bincount(at, count), np.bincount(at)
-    return ((np.maximum(count - DISCOUNT, 0) + DISCOUNT * different[at] * below) / total[at])[back]
+def shared_backoff(expressions_: DataFrame, wanted: DataFrame) -> pd.DataFrame:
+    """(suffix, after, total, different) for each proper suffix of the ``wanted`` expressions.
+
+    ``after`` counts the letters that stand before the suffix in any of ``expressions_``; ``total`` sums this over all
+    letters that can end the suffix instead of its own, and ``different`` is the number of these.
+    """
+    def suffixes(least: int) -> Column:
+        """Suffixes of ``least`` letters and more, each with the one that is a letter shorter."""
+        pairs = [F.when(F.shiftrightunsigned("expression", 8 * (k - 1)) != 0,
+                        F.struct(_suffix("expression", k).alias("longer"), _suffix("expression", k - 1).alias("suffix")))
+                 for k in range(least, ORDER + 1)]
+        return F.inline(F.filter(F.array(*pairs), lambda p: p.isNotNull()))
+
+    after = expressions_.select(suffixes(2)).distinct().groupBy("suffix").agg(F.count("*").alias("after"))
+    ended = F.shiftright("suffix", 8)
+    totals = after.groupBy(ended.alias("context")).agg(F.sum("after").alias("total"), F.count("*").alias("different"))
+    asked = wanted.select(suffixes(2)).select("suffix").distinct()
+    return after.join(asked, "suffix").withColumn("context", ended).join(totals, "context").drop("context").toPandas()
+
+
+def _shared(seen: np.ndarray, backoff: pd.DataFrame) -> np.ndarray:
+    """For each expression the probability of its last letter by the counts of its proper suffixes, shortest first."""
+    backoff = backoff.sort_values("suffix")
+    suffixes, after, total, different = (backoff[c].to_numpy() for c in ("suffix", "after", "total", "different"))
+    found = np.full(len(seen), 1 / 256)
+    for k in range(1, ORDER):
+        longer = np.flatnonzero(seen >> np.uint64(8 * k) > 0)
+        i = np.searchsorted(suffixes, (seen[longer] & np.uint64((1 << 8 * k) - 1)).astype(np.int64))
+        found[longer] = (np.maximum(after[i] - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * different[i] * found[longer]) / total[i]
+    return found
 
 
 @dataclass(frozen=True)
@@ -83,19 +105,19 @@ class ToxicityModel:
     weights: np.ndarray  # of 1, the mean gain and the largest gain per letter of a word
 
     @classmethod
-    def from_counts(cls, seen: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray, weights: np.ndarray = np.zeros(3)) -> ToxicityModel:
-        """``seen`` has each expression once, in order, with its counts in both classes."""
+    def from_counts(cls, seen: np.ndarray, shared: np.ndarray, counts: np.ndarray, contexts: np.ndarray, totals: np.ndarray,
+                    discounted: np.ndarray, weights: np.ndarray = np.zeros(3)) -> ToxicityModel:
+        """``seen`` and ``contexts`` have each expression and each beginning once, in order.
+
+        The other arrays have a row for each class, the ordinary one first: the ``counts`` of the expressions, and for
+        each beginning the ``totals`` of its continuations and what the discount takes off them.
+        """
         if not len(seen):
             return cls(*[np.zeros(1, t) for t in ("u8", "f4", "u8", "f4")], weights)
-        shared = _shared_backoff(seen)
-        contexts, at = np.unique(seen >> np.uint64(8), return_inverse=True)
-        likelihood, left = [], []
-        for count in (ordinary, toxic):
-            total, different = np.bincount(at, count), np.bincount(at, count > 0)
-            rest = np.where(total > 0, DISCOUNT * different / np.maximum(total, 1), 1)
-            likelihood.append(np.log(np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[at] + rest[at] * shared))
-            left.append(np.log(rest))
-        return cls(seen, (likelihood[1] - likelihood[0]).astype("f4"), contexts, (left[1] - left[0]).astype("f4"), weights)
+        rest = np.where(totals > 0, discounted / np.maximum(totals, 1), 1)
+        at = np.searchsorted(contexts, seen >> np.uint64(8))
+        likelihood = np.log(np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[:, at] + rest[:, at] * shared)
+        return cls(seen, np.diff(likelihood, axis=0)[0].astype("f4"), contexts, np.diff(np.log(rest), axis=0)[0].astype("f4"), weights)
 
     def gains(self, text: bytes) -> np.ndarray:
         """The gain of each byte of a folded text but the first."""
@@ -227,15 +249,24 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, calibration: Column, docu
     names = [f"n{k}" for k in range(GROUPS)]
     counted = texts.select(group.alias("group"), "text").mapInArrow(_count, f"expression long, {', '.join(f'{n} long' for n in names)}")
     counts = materialize(counted.groupBy("expression").agg(*[F.sum(n).alias(n) for n in names]))
-    parts = ["n0 + n2", "n1 + n3", " + ".join(names)]
-    letters = counts.agg(*[F.sum(F.expr(p)) for p in parts]).first()
-    often = counts.where(" OR ".join(f"{p} > {(n or 0) * LEAST_RATE}D" for p, n in zip(parts, letters))).toPandas()
-    seen = often["expression"].to_numpy(np.int64).view(np.uint64)
+    # Ordinary and toxic counts of the trial, then those of the final model.
+    classes = counts.select("expression", *[F.expr(e).alias(f"c{k}") for k, e in enumerate(("n0", "n1", "n0 + n2", "n1 + n3"))])
+    evident = classes.where(f"c2 > {DISCOUNT} OR c3 > {DISCOUNT}")
+    begun = (classes.groupBy(F.shiftrightunsigned("expression", 8).alias("context"))
+             .agg(*[F.sum(f"c{k}").alias(f"total{k}") for k in range(4)], *[F.sum(F.least(f"c{k}", F.lit(DISCOUNT))).alias(f"less{k}") for k in range(4)])
+             .where("total2 > less2 OR total3 > less3"))
+    kept, beginnings, backoff = evident.toPandas(), begun.toPandas().sort_values("context"), shared_backoff(counts, evident)
+    seen = kept.pop("expression").to_numpy(np.int64).view(np.uint64)
     order = np.argsort(seen)
-    seen, (o, t, co, ct, other) = seen[order], [often[n].to_numpy(float)[order] for n in names]
-    first = (o + t + other) > 0
-    trial = ToxicityModel.from_counts(seen[first], o[first], t[first])
+    seen, of_classes, contexts = seen[order], kept.to_numpy(float).T[:, order], beginnings["context"].to_numpy(np.int64).view(np.uint64)
+    totals, less = (beginnings[[f"{c}{k}" for k in range(4)]].to_numpy(float).T for c in ("total", "less"))
+    shared = _shared(seen, backoff)
+
+    def model(first: int, weights: np.ndarray = np.zeros(3)) -> ToxicityModel:
+        both = slice(first, first + 2)
+        return ToxicityModel.from_counts(seen, shared, of_classes[both], contexts, totals[both], less[both], weights)
 
+    trial = model(0)
     x, y = [], []
     for toxic in (0, 1):
         chosen = known.where(calibration & (F.col("toxic") == toxic)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).select("doc_id")
@@ -245,7 +276,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, calibration: Column, docu
         x += [tuple(r) for r in rows]
         y += [toxic] * len(rows)
     weights = _regression(np.array(x), np.array(y)) if len(set(y)) == 2 else np.zeros(3)
-    return ToxicityModel.from_counts(seen, o + co, t + ct, weights)
+    return model(2, weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
