@@ -79,7 +79,7 @@ def shared_backoff(expressions_: DataFrame, wanted: DataFrame) -> pd.DataFrame:
     ended = F.shiftright("suffix", 8)
     totals = after.groupBy(ended.alias("context")).agg(F.sum("after").alias("total"), F.count("*").alias("different"))
     asked = wanted.select(suffixes(2)).select("suffix").distinct()
-    return after.join(asked, "suffix").withColumn("context", ended).join(totals, "context").drop("context").toPandas()
+    return after.join(asked, "suffix").withColumn("context", ended).join(totals, "context").drop("context").toArrow().to_pandas()
 
 
 def _shared(seen: np.ndarray, backoff: pd.DataFrame) -> np.ndarray:
@@ -255,7 +255,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, calibration: Column, docu
     begun = (classes.groupBy(F.shiftrightunsigned("expression", 8).alias("context"))
              .agg(*[F.sum(f"c{k}").alias(f"total{k}") for k in range(4)], *[F.sum(F.least(f"c{k}", F.lit(DISCOUNT))).alias(f"less{k}") for k in range(4)])
              .where("total2 > less2 OR total3 > less3"))
-    kept, beginnings, backoff = evident.toPandas(), begun.toPandas().sort_values("context"), shared_backoff(counts, evident)
+    kept, beginnings, backoff = evident.toArrow().to_pandas(), begun.toArrow().to_pandas().sort_values("context"), shared_backoff(counts, evident)
     seen = kept.pop("expression").to_numpy(np.int64).view(np.uint64)
     order = np.argsort(seen)
     seen, of_classes, contexts = seen[order], kept.to_numpy(float).T[:, order], beginnings["context"].to_numpy(np.int64).view(np.uint64)
