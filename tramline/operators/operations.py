@@ -272,22 +272,20 @@ def report_delays(db: Tables, requests: DataFrame, as_of: datetime, semantics: s
             .withColumn("status", F.when(F.col("_hit"), F.lit("DELAYED")).otherwise(F.col("status")))
             .drop("_hit"))
     holders = valid_holders(db.ticket)
-    fan = new_delays.select("request_seq", "new_delay_id", "trip_id", "delay_minutes", "delay_reason").join(holders, "trip_id")
     templates = [(0, DELAY_NOTICE_LOCAL), (1, DELAY_NOTICE_ENGLISH)] if semantics == REFERENCE \
         else [(1, DELAY_NOTICE_ENGLISH)]
-    notices = None
-    for order, template in templates:
-        part = fan.select("request_seq", F.lit(order).alias("notice_order"), "passenger_id", "trip_id",
-                          F.col("new_delay_id").alias("delay_log_id"),
-                          delay_message("delay_minutes", "delay_reason", template).alias("message"),
-                          F.lit("DELAY").alias("notification_type"),
-                          wall_clock(as_of).alias("sent_time"),
-                          F.lit("PENDING").alias("status"))
-        notices = part if notices is None else notices.unionByName(part)
-    per_request = notices.groupBy("request_seq").agg(F.count(F.lit(1)).alias("_n"))
-    results = (r.join(per_request, "request_seq", "left")
-               .select(*requests.columns, "outcome",
-                       F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("notices")))
+    texts = F.array(*(F.struct(F.lit(order).alias("notice_order"), delay_message("delay_minutes", "delay_reason", template).alias("message"))
+                      for order, template in templates))
+    notices = (new_delays.select("request_seq", "trip_id", F.col("new_delay_id").alias("delay_log_id"), texts.alias("texts"))
+               .join(holders, "trip_id").select("*", F.inline("texts"))
+               .select("request_seq", "notice_order", "passenger_id", "trip_id", "delay_log_id", "message",
+                       F.lit("DELAY").alias("notification_type"), wall_clock(as_of).alias("sent_time"),
+                       F.lit("PENDING").alias("status")))
+    # A request's notices are as many as the holders of its trip, so they needn't be written out to be counted.
+    per_trip = holders.groupBy("trip_id").agg((len(templates) * F.count(F.lit(1))).alias("_n"))
+    notified = F.when(F.col("outcome") == ACCEPTED, F.col("_n"))
+    results = (r.join(per_trip, "trip_id", "left")
+               .select(*requests.columns, "outcome", F.coalesce(notified, F.lit(0)).cast("long").alias("notices")))
     queued = _queued(db, notices, "request_seq", "notice_order", "passenger_id")
     return Outcome({"delay_log": delay_log, "trip": _conform(trip, "trip"), **queued}, results,
                    {"new_notifications": notices, "new_delays": delay_rows})

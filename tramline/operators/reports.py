@@ -99,8 +99,9 @@ def route_timetable(db: Tables) -> DataFrame:
 
 
 def ordered_timetable(db: Tables) -> DataFrame:
-    """The timetable in route, trip, sequence order (unknown sequences last)."""
-    return route_timetable(db).orderBy("route_id", "trip_id", F.asc_nulls_last("stop_sequence"))
+    """The timetable with each trip's calls together, in order of their sequence (unknown ones last)."""
+    return (route_timetable(db).repartition("trip_id")
+            .sortWithinPartitions("route_id", "trip_id", F.asc_nulls_last("stop_sequence")))
 
 
 def trip_delays(db: Tables) -> DataFrame:
@@ -296,8 +297,8 @@ def upcoming_trips_by_stop(db: Tables, as_of: datetime) -> DataFrame:
 def upcoming_trips_for_stops(db: Tables, as_of: datetime, stop_ids: DataFrame | None = None) -> DataFrame:
     """Departure boards for many stops at once (default: every stop id).
 
-    Today's active trips leaving each requested stop from the as-of time on,
-    ordered by departure within a stop. A stop id served by several vehicle
+    Today's active trips leaving each requested stop from the as-of time on;
+    the rows of a stop lie together, ordered by departure. A stop id served by several vehicle
     types shows each call once; stops without departures give no rows.
     """
     requested = (stop_ids if stop_ids is not None else db.stops).select("stop_id").distinct()
@@ -305,7 +306,7 @@ def upcoming_trips_for_stops(db: Tables, as_of: datetime, stop_ids: DataFrame |
     return (_todays_departures(db, as_of).join(requested, "stop_id", "left_semi").join(route, "route_id")
             .select("stop_id", "route_name", "departure_time", F.col("trip_headsign").alias("headsign"),
                     F.col("trip_status").alias("status"))
-            .orderBy("stop_id", "departure_time"))
+            .repartition("stop_id").sortWithinPartitions("stop_id", "departure_time"))
 
 
 def fuel_consumption(db: Tables, as_of: datetime) -> DataFrame:

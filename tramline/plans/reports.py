@@ -26,7 +26,7 @@ def active_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_timetable(spark: SparkSession, root: str) -> DataFrame:
-    """Every planned stop call with trip, route and stop, in route, trip and sequence order."""
+    """Every planned stop call with trip, route and stop, each trip's calls together and in order."""
     return reports.ordered_timetable(load_tables(spark, root))
 
 

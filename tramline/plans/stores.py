@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import integrity, maps, olap, reports
+from ..operators import integrity, maps, olap, reports, route_days
 from ..operators.dimensions import time_dimension
 from ..operators.operations import Outcome
 from ..session import output_dir
@@ -61,6 +61,25 @@ def refresh_materialized_reports(spark: SparkSession, root: str, out: str | None
     })
 
 
+def refresh_route_days(spark: SparkSession, root: str, out: str | None = None,
+                       as_of: datetime = REPORTING_MOMENT) -> DataFrame:
+    """Totals per route and service day, carried on from refresh to refresh.
+
+    The first refresh takes in all batches before the as-of date, the second those since. Each stores the totals after
+    every batch (``changes``, by batch) and the state from which the next one goes on; neither reads older feed rows.
+    """
+    out = out or output_dir(spark, "route_days", root)
+    db = load_tables(spark, root)
+    arrived, earlier = route_days.arrivals(db), F.coalesce(F.col("batch") < F.lit(as_of.date()), F.lit(True))
+    state = spark.createDataFrame([], route_days.STATE)
+    for name, batches in (("backlog", earlier), ("current", ~earlier)):
+        write_snapshot(route_days.refreshed(db, arrived.filter(batches), state), f"{out}/changes", name, partition_by=["batch"])
+        changes = spark.read.schema(f"{route_days.STATE}, batch date").parquet(snapshot_path(f"{out}/changes", name))
+        write_snapshot(route_days.latest(state, changes), f"{out}/state", name)
+        state = read_snapshot(spark, f"{out}/state", name)
+    return route_days.route_days(db, state)
+
+
 def json_documents(df: DataFrame) -> DataFrame:
     """One JSON object per row, NULL fields written as ``null`` and decimals as numbers."""
     return df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value"))

@@ -47,3 +47,19 @@ EXPORT_MAP_DATASETS = _counts("documents", {
 WRITE_CLUSTERED_TABLES = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS rows_in, count(*)::BIGINT AS rows_out FROM {t}"
     for t in ("trip", "stop_time", "ticket", "vehicle_log"))
+
+# A full count of all rows, without batches.
+REFRESH_ROUTE_DAYS = """
+WITH t AS (
+  SELECT trip_id, count(*) FILTER (counted) AS passengers, sum(price) FILTER (counted) AS revenue, max(purchase_date) AS last_batch
+  FROM (SELECT *, coalesce(status NOT IN ('CANCELLED', 'REFUNDED'), false) AS counted FROM ticket) GROUP BY trip_id),
+d AS (SELECT trip_id, sum(delay_minutes) AS minutes, max(reported_time)::DATE AS last_batch
+      FROM (SELECT DISTINCT * FROM delay_log) GROUP BY trip_id),
+c AS (SELECT trip_id, sum(passenger_count) AS load, count(passenger_count) AS readings, max(recorded_time)::DATE AS last_batch
+      FROM (SELECT DISTINCT * FROM capacity_log) GROUP BY trip_id)
+SELECT route_id, trip_date, count(*)::BIGINT AS trips, coalesce(sum(passengers), 0)::BIGINT AS passengers,
+       sum(revenue)::DECIMAL(20, 2) AS revenue, coalesce(sum(minutes), 0)::BIGINT AS delay_minutes,
+       sum(load) / nullif(sum(readings), 0) AS avg_load, max(greatest(t.last_batch, d.last_batch, c.last_batch)) AS last_batch
+FROM trip LEFT JOIN t USING (trip_id) LEFT JOIN d USING (trip_id) LEFT JOIN c USING (trip_id)
+GROUP BY route_id, trip_date
+"""
