@@ -124,7 +124,14 @@ class Tables(Mapping):
 
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = {name: self._frames[name] for name in self._given} | frames
-        return Tables(self.spark, self.root, self.fmt, merged, self.verify, self.names)
+        return Tables(self.spark, self.root, self.fmt, merged, self.verify, self.names).with_files(**self._files)
+
+    def with_files(self, **files: DataFrame) -> "Tables":
+        """A copy that reads registers from ``files`` instead of those under ``root``."""
+        given = {name: self._frames[name] for name in self._given}
+        copy = Tables(self.spark, self.root, self.fmt, given, self.verify, self.names)
+        copy._files = self._files | files
+        return copy
 
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet", verify: bool = True,
