@@ -24,27 +24,32 @@ DROPPED = frozenset("script style noscript template nav header footer aside butt
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noscript template svg".split())
 # Elements that part one block of text from the next.
-BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
+BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 # A start tag of these ends an open element of the named kinds.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 # Words in a class, id or role that name parts beside the article. Wrappers of the article can have them too, such as "has-sidebar".
+_COMMENTS = r"comments?(?:list|area|section|thread|body|text)?(?![_-](?:open|closed|enabled|disabled))|replies|disqus"
+_NOTICES = r"ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notices?|popup|newsletter|subscribe|share"
 BESIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|comments?|replies|disqus|sidebar|side|menu|nav(?:bar|igation)?|"
-    r"breadcrumbs?|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|footer|header|masthead|widget|complementary|search)(?:$|[\s_-])", re.I)
-COMMENTS = re.compile(r"(?:^|\s)(?:comments?|replies|disqus)(?:$|[\s_-])", re.I)  # may well be longer than the article
+    rf"(?:^|[\s_-])(?:{_COMMENTS}|{_NOTICES}|sidebar|side|menu|nav(?:bar|igation)?|breadcrumbs?|modal|social|related|footer|header|masthead|widget|"
+    r"complementary|search)(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(rf"(?:^|\s)(?:{_COMMENTS})(?:$|[\s_-])", re.I)
+LONG_BESIDE = re.compile(rf"(?:^|\s)(?:{_COMMENTS}|{_NOTICES})(?:$|[\s_-])", re.I)  # may well be longer than the article
+HEADER = re.compile(r"(?:^|[\s_-])header(?=$|[\s_-])", re.I)
 ATTRIBUTE = re.compile(r"""\s(class|id|role|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>?""", re.S)
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density", "total", "best", "marked", "most")
+    __slots__ = ("tag", "parent", "children", "dropped", "chars", "link_chars", "tags", "link_tags", "density", "total", "best", "marked", "most", "comments")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool, most: float | None = None):
         self.tag, self.parent, self.dropped, self.children = tag, parent, dropped, []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
         self.best, self.marked = self, False
+        self.comments = parent is not None and parent.comments  # a reader's comment, or within one
         self.most = most  # of a part that seems to stand beside the article: the share of the page's text from which it is a wrapper
 
 
@@ -85,10 +90,17 @@ def parse(html: str) -> tuple[Node, list[Node]]:
         if at.tag in CLOSES.get(name, ()):
             at = at.parent
         marks = " ".join((v or k).strip("\"'") for k, v in ATTRIBUTE.findall(found[3])) if found[3] else ""
-        beside = name not in ("body", "article", "main") and (name == "form" or bool(marks and (BESIDE.search(marks) or "hidden" in marks.split())))
-        if not (name in BLOCKS or name in DROPPED or name == "a" or beside or at.dropped):
+        comments = bool(marks and name not in ("body", "main") and COMMENTS.search(marks))
+        title = False
+        if name == "header" or marks and HEADER.search(marks):  # within an article it holds the title
+            title = in_article(at)
+            marks = HEADER.sub(" ", marks) if title else marks
+        beside = comments or name not in ("body", "article", "main") and (name == "form" or bool(marks and (BESIDE.search(marks) or "hidden" in marks.split())))
+        dropped = name in DROPPED and not (name == "header" and title)
+        if not (name in BLOCKS or dropped or name == "a" or beside or at.dropped):
             continue
-        node = Node(name, at, at.dropped or name in DROPPED, (0.9 if COMMENTS.search(marks) else 0.5) if beside else None)
+        node = Node(name, at, at.dropped or dropped, (0.95 if LONG_BESIDE.search(marks) else 0.5) if beside else None)
+        node.comments = node.comments or comments
         nodes.append(node)
         at.children.append(node)
         if name in RAW:
@@ -100,10 +112,17 @@ def parse(html: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
+def in_article(node: Node | None) -> bool:
+    while node is not None and node.tag != "article":
+        node = node.parent
+    return node is not None
+
+
 def drop_beside(nodes: list[Node]) -> None:
     """Drop the parts beside the article, but none that wraps it.
 
-    A wrapper holds the main or article element with most text. A part with most of the
+    A wrapper holds the main or article element with most text; readers' comments can be
+    article elements too, which count only on a page without others. A part with most of the
     page's text is one too, if such elements are missing or no more than teasers beside it.
     Text in links doesn't count.
     """
@@ -113,7 +132,8 @@ def drop_beside(nodes: list[Node]) -> None:
     for node in reversed(nodes):  # children first
         plain[node] = 0 if node.dropped or node.tag == "a" else sum(
             (0 if c.isspace() else len(c)) if isinstance(c, str) else plain[c] for c in node.children)
-    article = max((n for n in nodes if n.tag in ("main", "article") and plain[n]), key=plain.get, default=None)
+    articles = [n for n in nodes if n.tag in ("main", "article") and plain[n]]
+    article = max([n for n in articles if not n.comments] or articles, key=plain.get, default=None)
     around, at = set(), article
     while at is not None:
         around.add(at)
