@@ -95,7 +95,7 @@ def source_forks(sizes: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("depth", "second", "first", "both"))).alias("forks"))
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT, special: bool = False) -> DataFrame:
     """``TOKENS`` of ``docs`` (``doc_id, source, text``): each document's ids and, of its source, the tokens before it in this partition."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +104,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 doc_ids, sources, texts = (batch.column(i).slice(start, 500).to_pylist() for i in range(3))
-                ids = [words.text(t) + last for t in texts]
+                ids = [words.text(t, special) + last for t in texts]
                 counts, before = [len(i) // words.dtype.itemsize for i in ids], []
                 for source, count in zip(sources, counts):
                     before.append(sent.get(source, 0))
@@ -117,7 +117,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int = END_OF_DOCUMENT) -> Dat
     return chosen.mapInArrow(encode, TOKENS)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END_OF_DOCUMENT) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: int = END_OF_DOCUMENT, special: bool = False) -> DataFrame:
     """Pack ``docs`` (``doc_id, source, text``) into windows: one row for each piece of a document.
 
     ``tokens`` holds the piece's ids as little-endian 32-bit numbers. ``start`` counts the
@@ -125,10 +125,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end: i
     ``sequence_id`` and ``offset`` say where the piece stands. All sequences are full but the
     last few, whose lengths are falling powers of two.
 
-    Null and empty texts consist of ``end`` alone. A null source counts as an empty one.
+    With ``special``, strings such as ``<|endoftext|>`` in a text become the tokenizer's special
+    tokens. By default they are ordinary text, so that no document can end itself early.
+
+    ``doc_id`` is a number. Null and empty texts consist of ``end`` alone. A null source counts as an empty one.
     Repeated rows are packed each. An empty table has no pieces. Other columns are ignored.
     """
-    tokens = materialize(tokenize(docs, tokenizer, end))
+    tokens = materialize(tokenize(docs, tokenizer, end, special))
     groups = materialize(tokens.groupBy("source", "part").agg(F.sum("n_tokens").alias("n")))
     every = groups.agg(F.sum("n")).first()[0] or 0
     queued = groups.withColumn("queue", F.xxhash64("source"))
@@ -167,5 +170,5 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document stands in the training windows, with a checksum of its ids."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack_documents(docs, tokenizer_path()).select(
+    return pack_documents(docs, tokenizer_path(), special=True).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -245,7 +245,11 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings cut from ``text``; null texts become empty."""
+    """``docs`` with repeated strings cut from ``text``; null texts become empty.
+
+    Every copy is cut, the first included. A passage that two documents share, such as a notice or a
+    quotation, is thus gone from the corpus; drop copies of whole documents first, so that one of each stays.
+    """
     # Other columns may have the names of the added ones, so the documents travel whole.
     whole = docs.select(F.struct(*docs.columns).alias("_document"), "text")
     return mark_repeats(whole).select(*[F.col("unrepeated_text").alias("text") if c == "text" else F.col(f"_document.`{c}`").alias(c) for c in docs.columns])

@@ -29,7 +29,9 @@ class WordTokens(dict):
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True  # ``text`` looks after their strings
+        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.special_strings = re.compile(f"({'|'.join(map(re.escape, sorted(self.special, key=len, reverse=True))) or '(?!)'})")
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.letters = _byte_letters()
 
@@ -49,8 +51,10 @@ class WordTokens(dict):
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, self.dtype).tobytes()
 
-    def text(self, text: str | None) -> bytes:
-        """All ids of a text."""
+    def text(self, text: str | None, special: bool = False) -> bytes:
+        """All ids of a text. With ``special``, the strings of special tokens in it become those tokens, else they are ordinary text."""
+        if special and text and len(parts := self.special_strings.split(text)) > 1:
+            return b"".join(np.array([self.special[p]], self.dtype).tobytes() if k % 2 else self.text(p) for k, p in enumerate(parts))
         return b"".join(map(self.__getitem__, (text or "").encode("utf-8", "replace").lower().split()))
 
 
