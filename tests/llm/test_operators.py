@@ -128,6 +128,18 @@ def test_wrappers_named_like_side_parts_keep_the_article():
     assert main_text.main_text(f"<body><div><p>{words}</p></div>{comments}</body>") == words
 
 
+def test_article_headers_stay_and_long_side_parts_go():
+    words, long = prose(1, 40), prose(2, 90)
+    for header in ("header", "header class=entry-header", "div class='article-header'"):
+        page = f"<body><header>Site</header><article class='post comments-open'><{header}><h1>Title</h1></{header.split()[0]}><p>{words}</p></article></body>"
+        assert main_text.main_text(page) == f"Title\n{words}"
+    for comments in (f"<ol class=commentlist><li><p>{long}</p></li></ol>", f"<section id=comments><article><p>{long}</p></article></section>",
+                     f"<article class=comment><p>{long}</p></article>"):
+        for inner in ("article", "main"):
+            assert main_text.main_text(f"<body><{inner}><p>{words}</p></{inner}>{comments}</body>") == words
+    assert main_text.main_text(f"<body><div class=cookie-notice><p>{long}</p></div><div><p>{words}</p></div></body>") == words
+
+
 def test_deep_and_broken_pages_are_read_to_their_end(spark):
     pages = spark.createDataFrame([("<div>" * 5000 + "deep",), (None,), ("a &am",)], "html string")
     assert [r.text for r in main_text.extract_text(pages).collect()] == ["deep", "", "a &am"]
@@ -284,6 +296,17 @@ def test_leaks_with_few_equal_words_in_a_row_are_found(spark):
     assert sorted((r.doc_id, r.start_word, r.n_equal) for r in leaks.collect()) == [(i, 20, 13) for i in hit]
 
 
+def test_masks_find_nine_of_ten_overlaps():
+    rng = np.random.default_rng(5)
+    for size, changed in ((16, 3), (20, 4), (25, 5)):
+        item, found = rng.integers(1, 1 << 62, size).astype(np.uint64), 0
+        for _ in range(2000):
+            copy = item.copy()
+            copy[rng.choice(size, changed, replace=False)] = 0
+            found += bool((decontamination.seed_hashes(copy) == decontamination.seed_hashes(item)).any())
+        assert found > 0.88 * 2000, (size, changed, found)
+
+
 def test_a_copied_item_is_reported_whole(spark):
     item = prose(1, 59)
     leaks = decontamination.find_leaks(documents(spark, [f"{prose(3, 20)} {item} {prose(4, 20)}", item]), spark.createDataFrame([(10, item)], "item_id long, text string"))
@@ -342,6 +365,16 @@ def test_run_length_index_equals_brute_force():
 
 # ---- packing
 
+def test_special_tokens_are_read_on_request(spark):
+    path = packing.tokenizer_path()
+    texts = ["a <|endoftext|> b", "Don't<|startoftext|><|endoftext|>Stop! <|ENDOFTEXT|>", "<|endoftext|>", "<|endoftext", None, ""]
+    rows = packing.pack_documents(documents(spark, texts), path, special=True).collect()
+    own = {i: [] for i in range(len(texts))}
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
+        own[r.doc_id] += np.frombuffer(r.tokens, "<u4").tolist()
+    assert [own[i] for i in range(len(texts))] == [Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
+
+
 def test_every_token_stands_in_one_place(spark):
     path = packing.tokenizer_path()
     texts = [prose(i, 30 * i) + " Don't, 12%! ÉÅß 中文 <|endoftext|>" for i in range(40)] + ODD

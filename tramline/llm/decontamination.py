@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tramline.session import materialize
 
-MASKS = ("110110101101", "101101110011", "111001011011")  # 1: the word counts, 0: it is ignored
+MASKS = ("110110101101", "101101110011", "111001011011", "110100010111")  # 1: the word counts, 0: it is ignored
 SPAN = len(MASKS[0])
 MIN_WORDS = 13  # equal words of an overlap
 MIN_SHARE = 0.8  # of an overlap's words that are equal
@@ -120,7 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS
 
     One row for each document and item, with the overlap of most equal words; of
     equals, the first. Words are counted from 0. ``docs`` has ``doc_id`` and ``text``,
-    ``benchmark`` has ``item_id`` and ``text``; other columns are ignored. Rows with a
+    ``benchmark`` has ``item_id`` and ``text``, both ids being numbers; other columns are ignored. Rows with a
     null id or text, and texts under twelve words, have no leaks. Repeated rows count
     once.
     """
