@@ -103,6 +103,34 @@ def test_licences_are_known_by_their_titles():
         assert index.find(other)[1] == []
 
 
+def test_licences_are_known_by_their_headers():
+    index = licences.NoticeIndex.build(licences.KNOWN, 0, {})
+    free = "it under the terms of the GNU {} as published by\n * the Free Software Foundation, either version {} of the License, or (at your option) any later"
+    headers = {
+        free.format("General Public License", 3): "gpl-3.0", free.format("General Public License", 2): "gpl-2.0", free.format("Affero General Public License", 3): "agpl-3.0",
+        free.format("Lesser General Public License", 3): "lgpl", "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice and this permission notice appear in all copies.": "isc", "licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa-4.0",
+        "available under the terms of the Eclipse Public License 2.0": "epl-2.0", "This is free and unencumbered software released into the public domain.": "unlicense"}
+    for header, label in headers.items():
+        assert {m[0] for m in index.find(f"a {header} b")[1] if not m[4]} == {label}, header
+    for notice in licences.HEADERS + licences.SPDX_LINES:
+        assert notice.label in {m[0] for m in index.find(f"x {notice.text} y")[1]}
+    assert len({n.label for n in licences.KNOWN}) >= 20
+
+
+def test_base_phrases_equal_a_search_at_every_word():
+    rng = random.Random(3)
+    words = "cc by general public license all rights reserved other".split()
+    phrases = {tuple(p.text.encode().split()): p.label for p in licences.PHRASES}
+    for seed in range(300):
+        text = [rng.choice(words) for _ in range(rng.randint(0, 60))]
+        index = licences.NoticeIndex.build(licences.KNOWN, 10, {w.encode(): rng.randint(0, 10) for w in words})
+        own = [w.encode() for w in text]
+        want = sorted((i, label) for i in range(len(own)) for p, label in phrases.items() if tuple(own[i : i + len(p)]) == p)
+        assert sorted((m[1], m[0]) for m in index.find(rng.choice((" ", "-", ", ")).join(text).title())[1] if m[4]) == want
+
+
 # ---- main text
 
 def test_main_text_leaves_out_what_stands_beside_the_article():

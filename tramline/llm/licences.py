@@ -74,6 +74,58 @@ TITLES = [
     ]
 ]
 
+# Standard headers and grants, in the licences' own words. Parts that name a program or its holder are left out.
+HEADERS = [
+    Notice("agpl-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+           "GNU Affero General Public License as published by the Free Software Foundation"),
+    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
+           "Apache License, Version 2.0"),
+    Notice("artistic-2.0", "The Artistic License 2.0", "Artistic License 2.0"),
+    Notice("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+           "software without specific prior written permission", "may be used to endorse or promote products derived from this software"),
+    Notice("bsl-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+           "documentation covered by this license", "any person or organization obtaining a copy"),
+    Notice("cddl-1.0", "subject to the terms of the Common Development and Distribution License", "Common Development and Distribution License"),
+    Notice("epl-2.0", "made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License 2.0"),
+    Notice("epl-2.0", "made available under the terms of the Eclipse Public License v2.0", "Eclipse Public License v2.0"),
+    Notice("eupl-1.2", "Licensed under the EUPL, Version 1.2", "EUPL, Version 1.2"),
+    Notice("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+           "GNU General Public License as published by the Free Software Foundation; either version 2"),
+    Notice("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+           "GNU General Public License as published by the Free Software Foundation, either version 3"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the "
+           "above copyright notice and this permission notice appear in all copies", "with or without fee is hereby granted, provided that the above copyright notice"),
+    Notice("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+           "GNU Lesser General Public License as published by the Free Software Foundation"),
+    Notice("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License, v. 2.0"),
+    Notice("ofl-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1", "SIL Open Font License, Version 1.1"),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Notice("zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages "
+           "arising from the use of this software", "In no event will the authors be held liable for any damages arising from the use of this software"),
+] + [
+    Notice(label, title, title, 1.0)
+    for label, title in [
+        ("agpl-3.0", "GNU Affero General Public License version 3"),
+        ("cc-by-nc-nd-4.0", "Attribution-NonCommercial-NoDerivatives 4.0 International"),
+        ("cc-by-nc-nd-4.0", "CC BY-NC-ND 4.0"),
+        ("cc-by-nc-sa-4.0", "Attribution-NonCommercial-ShareAlike 4.0 International"),
+        ("cc-by-nc-sa-4.0", "CC BY-NC-SA 4.0"),
+        ("cc-by-nd-4.0", "Attribution-NoDerivatives 4.0 International"),
+        ("cc-by-nd-4.0", "CC BY-ND 4.0"),
+        ("cc0-1.0", "CC0 1.0 Universal"),
+    ]
+]
+
+# Identifiers of the SPDX licence list, as machine-readable lines in source files name them.
+SPDX = {
+    "AGPL-3.0": "agpl-3.0", "Apache-2.0": "apache-2.0", "Artistic-2.0": "artistic-2.0", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "BSL-1.0": "bsl-1.0",
+    "CC-BY-4.0": "cc-by-4.0", "CC-BY-NC-4.0": "cc-by-nc-4.0", "CC-BY-SA-4.0": "cc-by-sa-4.0", "CC0-1.0": "cc0-1.0", "CDDL-1.0": "cddl-1.0",
+    "EPL-2.0": "epl-2.0", "EUPL-1.2": "eupl-1.2", "GPL-2.0": "gpl-2.0", "GPL-3.0": "gpl-3.0", "ISC": "isc", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl",
+    "MIT": "mit", "MPL-2.0": "mpl-2.0", "OFL-1.1": "ofl-1.1", "Unlicense": "unlicense", "Zlib": "zlib",
+}
+SPDX_LINES = [Notice(label, line, line, 1.0) for name, label in SPDX.items() for line in [f"SPDX-License-Identifier: {name}"]]
+KNOWN = PHRASES + NOTICES + TITLES + HEADERS + SPDX_LINES
+
 # ASCII letters are lower-cased; every other ASCII character but the digits parts words.
 _PARTS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
@@ -154,7 +206,7 @@ def notice_index(docs: DataFrame, notices: list[Notice], text: str = "text") ->
     return NoticeIndex.build(notices, documents, {w.encode(): n for w, n in frequency.items()})
 
 
-def scan_licences(docs: DataFrame, notices: list[Notice] = PHRASES + NOTICES + TITLES, text: str = "text") -> DataFrame:
+def scan_licences(docs: DataFrame, notices: list[Notice] = KNOWN, text: str = "text") -> DataFrame:
     """Add ``licence_words`` (long) and ``licence_matches`` to ``docs``.
 
     A match has ``label``, ``start_word`` and ``end_word`` (from 0, end excluded),
