@@ -7,7 +7,7 @@
 5. Packing fills training windows with tokens of all sources in proportion.
 
 Each stage takes what its predecessor kept, written as Parquet and read again, so that a
-lost executor never costs more than one stage.
+lost executor never costs more than one stage. A stage's output goes once the next one is written.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tramline.llm.packing import pack_documents, tokenizer_path
 from tramline.llm.quality import keep_good
 from tramline.llm.repeats import drop_repeats
 from tramline.llm.simhash import drop_near_duplicates
-from tramline.session import shared_dir
+from tramline.session import delete_folder, shared_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,4 +61,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, folder).write.parquet(f"{to}/{k}")
         docs = spark.read.parquet(f"{to}/{k}")
+        if k:
+            delete_folder(spark, f"{to}/{k - 1}")
     return docs
