@@ -53,3 +53,11 @@ def test_few_and_unusable_vectors(spark):
     got = [tuple(r) for r in nearest_vectors(table, table.filter("id = 0"), 5).collect()]
     assert got == [(0, 1, 5, 256 * -1 + 128 * 256)]
     assert nearest_vectors(table.limit(0), table.limit(0), 5).count() == 0
+
+
+def test_queries_reach_the_shards_without_a_broadcast(spark):
+    table = spark.range(40).selectExpr("id", "array(double(id), 1.0) AS weights")
+    found = nearest_vectors(table, table.filter("id % 10 = 0"), 2)
+    assert found.count() == 8
+    plan = found._jdf.queryExecution().executedPlan()
+    assert "SortMergeJoin" in plan.toString() and "Broadcast" not in plan.toString()

@@ -107,7 +107,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     shards, blocks = (max(1, -(-table.count() // size)) for table, size in ((vectors, SHARD), (queries, QUERIES)))
     asked = (packed(queries, blocks, "block").select(*(F.col(c).alias(f"query_{c}") for c in ("ids", "dims", "postings")))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    found = (asked.join(packed(vectors, shards, "shard"), "shard")
+    # Spark estimates the blocks without their copies for every shard, and would broadcast them all through the driver.
+    found = (asked.hint("merge").join(packed(vectors, shards, "shard"), "shard")
              .mapInPandas(_search(k), "query_id long, vec_id long, score long"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
