@@ -47,6 +47,8 @@ OVERCROWDED_PCT = 85
 OVER_CAPACITY_PCT = 100
 CHRONIC_DELAY_MIN = 10
 
+CALLS_PER_TASK = 50_000  # stop calls that one task of the stop-demand cube expands into grouping sets
+
 
 def _check_semantics(semantics: str) -> None:
     if semantics not in (REFERENCE, CORRECTED):
@@ -326,14 +328,6 @@ def ride_shift_detection(db: Tables, semantics: str = REFERENCE) -> DataFrame:
 
 # --------------------------------------------------------------------------- stop demand
 
-def _grouping_bits(cols: list[str] | tuple[str, ...]) -> Column:
-    """Grouping id over ``cols`` only (first most significant, 1 when rolled up)."""
-    expr = F.lit(0)
-    for i, c in enumerate(cols):
-        expr = expr + F.shiftleft(F.grouping(c).cast("long"), len(cols) - 1 - i)
-    return expr
-
-
 def _subsets(cols: tuple[str, ...], present: tuple[str, ...] = ()) -> list[list[str]]:
     """All subsets of ``cols`` that hold those of them that must be ``present``."""
     held = set(cols) & set(present)
@@ -352,12 +346,18 @@ def _expanded(rows: DataFrame, cols: list[str], sets: list[list[str]], bits: str
             .withColumns({c: F.when(~rolled_up[c], F.col(c)) for c in cols}))
 
 
-def _demand_calls(db: Tables, semantics: str) -> DataFrame:
+def _parts(db: Tables) -> int:
+    """How many tasks share the stop calls, so that a task's memory doesn't grow with them."""
+    return max(db.spark.sparkContext.defaultParallelism, -(-db.stop_time.count() // CALLS_PER_TASK))
+
+
+def _demand_calls(db: Tables, semantics: str, parts: int) -> DataFrame:
     """Stop calls paired with stops rows, with per-(stop row, call) measures.
 
     Columns: stop_id, stop_name, month, hour_of_day, day_type, trip_id, the
     pair identity (k_stop_id, k_vt) and the measures boardings, load_sum,
-    load_n (already weighted as the semantics require).
+    load_n (already weighted as the semantics require). Tickets and readings
+    are counted in ``parts`` tasks, before the map side could fill its memory.
     """
     trips = db.trip.select("trip_id", F.month("trip_date").alias("month"),
                            day_type("trip_date").alias("day_type"))
@@ -368,7 +368,7 @@ def _demand_calls(db: Tables, semantics: str) -> DataFrame:
     readings = db.unique("capacity_log", "trip_id", "passenger_count", *place)
     if semantics == REFERENCE:
         stops = db.stops.select("stop_id", "stop_name", F.col("vehicle_type_id").alias("k_vt"))
-        tix = db.ticket.groupBy("trip_id").agg(F.count(F.lit(1)).alias("a"))
+        tix = db.ticket.select("trip_id").repartition(parts, "trip_id").groupBy("trip_id").agg(F.count(F.lit(1)).alias("a"))
         rd = readings.groupBy("trip_id").agg(F.count(F.lit(1)).alias("c"),
                                              F.sum("passenger_count").alias("pc_sum"),
                                              F.count("passenger_count").alias("pc_n"))
@@ -383,10 +383,11 @@ def _demand_calls(db: Tables, semantics: str) -> DataFrame:
     stops = db.stops.select("stop_id", "stop_name", F.col("vehicle_type_id").alias("stop_vt"))
     pairs = (calls.join(stops, ["stop_id", "stop_vt"])
              .select("trip_id", "stop_id", "stop_vt", "stop_name", "month", "hour_of_day", "day_type")
-             .distinct())
+             .repartition(parts, "trip_id", "stop_id", "stop_vt").distinct())
     boardings = (db.ticket.filter(counted_ticket())
                  .select("trip_id", F.col("start_stop_id").alias("stop_id"),
                          F.col("start_stop_vt").alias("stop_vt"))
+                 .repartition(parts, "trip_id", "stop_id", "stop_vt")
                  .groupBy("trip_id", "stop_id", "stop_vt").agg(F.count(F.lit(1)).alias("b")))
     loads = (readings.select("trip_id", "stop_id", "stop_vt", "passenger_count")
              .groupBy("trip_id", "stop_id", "stop_vt")
@@ -422,36 +423,29 @@ def stop_demand(db: Tables, semantics: str = REFERENCE, present: tuple[str, ...]
     every wanted grouping set has; only those sets are computed.
     """
     _check_semantics(semantics)
-    calls = _demand_calls(db, semantics)
+    parts = _parts(db)
+    # All of a trip's calls are in one part, and ``part`` among the keys keeps the groupings up to step 2 inside it.
+    calls = (_demand_calls(db, semantics, parts).withColumn("part", F.pmod(F.hash("trip_id"), F.lit(parts)))
+             .repartitionById(parts, F.col("part")))
     inner = ["stop_id", "stop_name", "hour_of_day"]
-    fixed = ["month", "day_type", "trip_id"]
+    fixed = ["part", "month", "day_type", "trip_id"]
+    totals = [F.sum(c).alias(c) for c in ("boardings", "load_sum", "load_n")]
     # 1. Per trip and cell of the 8 sets over (stop, name, hour), keeping the
     #    trip-level month and day type. In corrected mode a (trip, stop) pair
     #    contributes once per cell even if it calls at several hours.
-    cells_of_trip = _expanded(calls, inner, _subsets(tuple(inner), present), "g_inner")
+    per_trip = _expanded(calls, inner, _subsets(tuple(inner), present), "g_inner")
     if semantics == CORRECTED:
-        pair = ["k_stop_id", "k_vt"]
-        lvl = (cells_of_trip.groupBy("g_inner", *inner, *fixed, *pair)
-               .agg(F.max("boardings").alias("boardings"), F.max("load_sum").alias("load_sum"),
-                    F.max("load_n").alias("load_n")))
-        per_trip = (lvl.groupBy("g_inner", *inner, *fixed)
-                    .agg(F.sum("boardings").alias("boardings"), F.sum("load_sum").alias("load_sum"),
-                         F.sum("load_n").alias("load_n")))
-    else:
-        per_trip = (cells_of_trip.groupBy("g_inner", *inner, *fixed)
-                    .agg(F.sum("boardings").alias("boardings"), F.sum("load_sum").alias("load_sum"),
-                         F.sum("load_n").alias("load_n")))
-    # 2. Distinct trips per cell at (month, day type) grain.
-    cells = (per_trip.groupBy("g_inner", *inner, "month", "day_type")
-             .agg(F.count(F.lit(1)).alias("trips"), F.sum("boardings").alias("boardings"),
-                  F.sum("load_sum").alias("load_sum"), F.sum("load_n").alias("load_n")))
+        per_trip = (per_trip.groupBy("g_inner", *inner, *fixed, "k_stop_id", "k_vt")
+                    .agg(*[F.max(c).alias(c) for c in ("boardings", "load_sum", "load_n")]))
+    per_trip = per_trip.groupBy("g_inner", *inner, *fixed).agg(*totals)
+    # 2. Distinct trips per cell at (month, day type) grain, within each part and then over all.
+    cells = (per_trip.groupBy("part", "g_inner", *inner, "month", "day_type").agg(F.count(F.lit(1)).alias("trips"), *totals)
+             .repartition(parts, "g_inner", *inner)
+             .groupBy("g_inner", *inner, "month", "day_type").agg(F.sum("trips").alias("trips"), *totals))
     # 3. A trip has one date, so distinct trips add up over month and day type.
-    outer = ["g_inner", *inner]
-    rolled = (cells.groupingSets([outer + s for s in _subsets(("month", "day_type"), present)],
-                                 *outer, "month", "day_type")
-              .agg(_grouping_bits(["month", "day_type"]).alias("g_outer"),
-                   F.sum("trips").alias("trips"), F.sum("boardings").alias("boardings"),
-                   F.sum("load_sum").alias("load_sum"), F.sum("load_n").alias("load_n")))
+    outer = ["month", "day_type"]
+    rolled = (_expanded(cells, outer, _subsets(tuple(outer), present), "g_outer")
+              .groupBy("g_inner", *inner, "g_outer", *outer).agg(F.sum("trips").alias("trips"), *totals))
     # Dimension order (stop_id, stop_name, month, hour_of_day, day_type), first bit most significant.
     gi, go = F.col("g_inner"), F.col("g_outer")
     gid = (F.shiftleft(F.shiftright(gi, 2).bitwiseAND(1), 4)
@@ -470,7 +464,7 @@ def stop_demand_approx(db: Tables, lg_config_k: int = 12) -> DataFrame:
     loads stay exact. With ``lg_config_k = 12`` the relative standard error is
     about 1.6%; small counts are held as exact coupon lists.
     """
-    calls = _demand_calls(db, REFERENCE)
+    calls = _demand_calls(db, REFERENCE, _parts(db))
     dims = list(DEMAND_DIMENSIONS)
     cells = (calls.groupBy(*dims)
              .agg(F.hll_sketch_agg("trip_id", lg_config_k).alias("sketch"),
