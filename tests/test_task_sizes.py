@@ -26,3 +26,14 @@ def test_stop_demand_spreads_the_calls_over_more_tasks(spark, monkeypatch, seman
     split = olap.stop_demand(db, semantics)
     assert sorted(map(str, split.collect())) == whole
     assert split.rdd.getNumPartitions() == 48
+
+
+def test_quarantine_shuffles_whole_rows_once(spark, monkeypatch):
+    judged = []
+    monkeypatch.setattr(integrity, "materialize", lambda df: judged.append(df) or df)
+    db = make_db(spark, payment=[{"payment_id": "Y1", "ticket_id": "K1", "passenger_id": "P1", "amount": 1.5}])
+    _, bad = integrity.quarantine(db, "payment")
+    assert [r.reason for r in bad.collect()] == ["fk:ticket_id"]
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    nodes = judged[0]._jdf.queryExecution().explainString(mode).split("\n\n")
+    assert sum(") Exchange" in node and "payment_method" in node for node in nodes) == 1

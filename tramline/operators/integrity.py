@@ -21,9 +21,11 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.frames import union_all
@@ -354,28 +356,25 @@ def quarantine(db: Tables, table_name: str, rows: DataFrame | None = None) -> tu
     t = TABLES[table_name]
     src = db[table_name] if rows is None else rows
     cols = t.column_names
-    distinct = src.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    key_present = reduce(and_, [F.col(c).isNotNull() for c in t.key])
+    # Whole rows are shuffled once, by key; copies, clashes and dangling links then meet there.
+    distinct = src.repartition(*t.key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     failed = _failed_rules(t, (COLUMNS, PATTERNS, DOMAINS, RANGES), None)
     checked = distinct.withColumn("_single", F.transform(failed, lambda x: F.struct(x["kind"], x["rule"]))
                                   if failed is not None else F.array().cast("array<struct<kind:int,rule:string>>"))
-    # Key clashes among distinct rows.
-    clashes = (distinct.groupBy(*t.key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-               .select(*t.key).withColumn("_pk", F.lit(True)))
-    checked = checked.join(clashes, list(t.key), "left")
-    fk_flags = []
+    clash = key_present & (F.count(F.lit(1)).over(Window.partitionBy(*t.key)) > 1)
+    checked = checked.withColumn("_pk", clash)
+    # A key clash is reported before a dangling link, so the key tells which row the link belongs to.
+    dangling = []
     for child, link in checked_links(db, [table_name]):
-        flag = f"_fk_{link.columns[0]}"
         lcols = list(link.columns)
-        present = distinct.select(*lcols)
-        for c in lcols:
-            present = present.filter(F.col(c).isNotNull())
-        orphans = (present.distinct().join(_parent_keys(db, child, link).distinct(), lcols, "left_anti")
-                   .withColumn(flag, F.lit(True)))
-        checked = checked.join(orphans, lcols, "left")
-        fk_flags.append((flag, f"fk:{link.columns[0]}"))
+        linked = src.select(*dict.fromkeys([*t.key, *lcols])).filter(reduce(and_, [F.col(c).isNotNull() for c in lcols]))
+        dangling.append(linked.join(_parent_keys(db, child, link), lcols, "left_anti")
+                        .select(*t.key, F.lit(f"fk:{lcols[0]}").alias("_fk")))
     extra = [F.when(F.col("_pk"), F.struct(F.lit(PRIMARY_KEY).alias("kind"), F.lit("primary_key").alias("rule")))]
-    extra += [F.when(F.col(flag), F.struct(F.lit(FOREIGN_KEYS).alias("kind"), F.lit(rule).alias("rule")))
-              for flag, rule in fk_flags]
+    if dangling:
+        checked = checked.join(union_all(dangling).groupBy(*t.key).agg(F.min("_fk").alias("_fk")), list(t.key), "left")
+        extra.append(F.when(F.col("_fk").isNotNull(), F.struct(F.lit(FOREIGN_KEYS).alias("kind"), F.col("_fk").alias("rule"))))
     all_failed = F.array_union(F.col("_single"), F.filter(F.array(*extra), lambda x: x.isNotNull()))
     # Judged once: the clean rows, the quarantined rows and the extra copies all come from it.
     judged = materialize(checked.withColumn("_first", F.array_min(all_failed)).drop("_single"))
