@@ -1,11 +1,12 @@
 """Large tables: tasks hold a bounded share of the rows, and whole rows are shuffled once."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tests.tables import make_db
 from tramline.operators import integrity, olap
+from tramline.streaming import feeds
 
 
 def calls_of(spark, trips: int):
@@ -37,3 +38,33 @@ def test_quarantine_shuffles_whole_rows_once(spark, monkeypatch):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     nodes = judged[0]._jdf.queryExecution().explainString(mode).split("\n\n")
     assert sum(") Exchange" in node and "payment_method" in node for node in nodes) == 1
+
+
+def test_validated_ingest_shuffles_whole_pings_once(spark, monkeypatch, tmp_path):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    judge, shuffles = feeds.materialize, []
+
+    def judged(df):
+        nodes = df._jdf.queryExecution().explainString(mode).split("\n\n")
+        shuffles.append(sum(") Exchange" in node and "recorded_at" in node for node in nodes))
+        return judge(df)
+
+    monkeypatch.setattr(feeds, "materialize", judged)
+
+    def ping(i, vehicle="V1", trip="T1"):
+        return {"vehicle_log_id": i, "vehicle_id": vehicle, "trip_id": trip, "latitude": 42.0, "longitude": 21.0,
+                "recorded_at": datetime(2024, 1, 1, 8)}
+
+    db = make_db(spark, vehicle=[{"vehicle_id": "V1"}], trip=[{"trip_id": "T1"}])
+    feed, checkpoint, out = (str(tmp_path / name) for name in ("feed", "checkpoint", "out"))
+    # Made-up pings: repeats within and across batches, unknown vehicles and trips, and two rows that share a key.
+    for batch in ([ping(1), ping(1), ping(2, vehicle="V9")], [ping(1), ping(2), ping(3), ping(4, trip="T9"),
+                   ping(6), ping(6, trip="T9"), ping(7), ping(7, vehicle="V9")]):
+        make_db(spark, vehicle_log=batch).vehicle_log.coalesce(1).write.mode("append").parquet(feed)
+        feeds.stream_validated_ingest(spark, feed, db, checkpoint, out).awaitTermination()
+    found = sorted((r.vehicle_log_id, r.reason) for r in feeds.read_ingest_output(spark, out, "quarantine").collect())
+    # Of two rows with one key, one is judged on its own links and the other is a clash.
+    assert found == [(1, "duplicate_row"), (1, "duplicate_row"), (2, "fk:vehicle_id"), (2, "primary_key"), (4, "fk:trip_id"),
+                     (6, "fk:trip_id"), (6, "primary_key"), (7, "primary_key")]
+    assert sorted(r.vehicle_log_id for r in feeds.read_ingest_output(spark, out, "clean").collect()) == [1, 3, 7]
+    assert shuffles == [1, 1]

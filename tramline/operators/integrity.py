@@ -341,6 +341,36 @@ def validate_registers(db: Tables, as_of: datetime) -> DataFrame:
     return audit(db, registers, AUDIT_KINDS + (PERIODS, NOT_FUTURE), links, as_of)
 
 
+def first_failures(db: Tables, table_name: str, distinct: DataFrame, src: DataFrame) -> DataFrame:
+    """``distinct`` with the first rule that each row fails (kind, rule) in ``_first``, NULL if none.
+
+    ``distinct`` holds the different rows of ``src``, dealt by key, and whether
+    their key clashes in ``_pk``. Links are looked up on keys and link columns
+    alone, and only the dangling ones go to the rows, so no whole row is moved.
+    """
+    t = TABLES[table_name]
+    failed = _failed_rules(t, (COLUMNS, PATTERNS, DOMAINS, RANGES), None)
+    single = (F.transform(failed, lambda x: F.struct(x["kind"], x["rule"])) if failed is not None
+              else F.array().cast("array<struct<kind:int,rule:string>>"))
+    checked = distinct.withColumn("_single", single)
+    extra = [F.when(F.col("_pk"), F.struct(F.lit(PRIMARY_KEY).alias("kind"), F.lit("primary_key").alias("rule")))]
+    dangling, own = [], []
+    for child, link in checked_links(db, [table_name]):
+        lcols = list(link.columns)
+        target = F.struct(F.lit(f"fk:{lcols[0]}").alias("rule"), F.to_json(F.struct(*lcols)).alias("target"))
+        linked = src.select(*dict.fromkeys([*t.key, *lcols])).filter(reduce(and_, [F.col(c).isNotNull() for c in lcols]))
+        dangling.append(linked.join(_parent_keys(db, child, link), lcols, "left_anti").select(*t.key, target.alias("_link")))
+        own.append(target)
+    if dangling:
+        # Different rows can share a key, so a row takes only those dangling links that it holds itself.
+        links = union_all(dangling).groupBy(*t.key).agg(F.collect_set("_link").alias("_links"))
+        checked = checked.join(links, list(t.key), "left")
+        rule = F.when(F.col("_links").isNotNull(), F.array_min(F.array_intersect("_links", F.array(*own)))["rule"])
+        extra.append(F.when(rule.isNotNull(), F.struct(F.lit(FOREIGN_KEYS).alias("kind"), rule.alias("rule"))))
+    all_failed = F.array_union(F.col("_single"), F.filter(F.array(*extra), lambda x: x.isNotNull()))
+    return checked.withColumn("_first", F.array_min(all_failed)).drop("_single", "_links")
+
+
 def quarantine(db: Tables, table_name: str, rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a table into (clean rows, quarantined rows with a reason).
 
@@ -359,25 +389,9 @@ def quarantine(db: Tables, table_name: str, rows: DataFrame | None = None) -> tu
     key_present = reduce(and_, [F.col(c).isNotNull() for c in t.key])
     # Whole rows are shuffled once, by key; copies, clashes and dangling links then meet there.
     distinct = src.repartition(*t.key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    failed = _failed_rules(t, (COLUMNS, PATTERNS, DOMAINS, RANGES), None)
-    checked = distinct.withColumn("_single", F.transform(failed, lambda x: F.struct(x["kind"], x["rule"]))
-                                  if failed is not None else F.array().cast("array<struct<kind:int,rule:string>>"))
     clash = key_present & (F.count(F.lit(1)).over(Window.partitionBy(*t.key)) > 1)
-    checked = checked.withColumn("_pk", clash)
-    # A key clash is reported before a dangling link, so the key tells which row the link belongs to.
-    dangling = []
-    for child, link in checked_links(db, [table_name]):
-        lcols = list(link.columns)
-        linked = src.select(*dict.fromkeys([*t.key, *lcols])).filter(reduce(and_, [F.col(c).isNotNull() for c in lcols]))
-        dangling.append(linked.join(_parent_keys(db, child, link), lcols, "left_anti")
-                        .select(*t.key, F.lit(f"fk:{lcols[0]}").alias("_fk")))
-    extra = [F.when(F.col("_pk"), F.struct(F.lit(PRIMARY_KEY).alias("kind"), F.lit("primary_key").alias("rule")))]
-    if dangling:
-        checked = checked.join(union_all(dangling).groupBy(*t.key).agg(F.min("_fk").alias("_fk")), list(t.key), "left")
-        extra.append(F.when(F.col("_fk").isNotNull(), F.struct(F.lit(FOREIGN_KEYS).alias("kind"), F.col("_fk").alias("rule"))))
-    all_failed = F.array_union(F.col("_single"), F.filter(F.array(*extra), lambda x: x.isNotNull()))
     # Judged once: the clean rows, the quarantined rows and the extra copies all come from it.
-    judged = materialize(checked.withColumn("_first", F.array_min(all_failed)).drop("_single"))
+    judged = materialize(first_failures(db, table_name, distinct.withColumn("_pk", clash), src))
     key = row_key(t).alias("row_key")
     clean = judged.filter(F.col("_first").isNull()).select(*cols)
     bad = judged.filter(F.col("_first").isNotNull()).select(

@@ -9,12 +9,16 @@ restart overwrites its own output instead of adding to it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import integrity, reports, rules
+from ..session import materialize
 from ..sources.schemas import TABLES
 from ..sources.snapshots import snapshot_path
 from ..sources.tables import Tables
@@ -110,31 +114,33 @@ def stream_validated_ingest(spark: SparkSession, source: str, db: Tables, checkp
     rows = read_feed(spark, source, table, files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_fp", F.sha2(F.to_json(F.struct(*cols)), 256)).persist()
-        copies = batch.groupBy(*cols, "_fp").agg(F.count(F.lit(1)).alias("_n"))
+        batch = batch.persist()
+        # Whole rows are shuffled once, by key; their copies, the keys seen and the dangling links then meet there.
+        copies = (batch.repartition(*key).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_fp", F.sha2(F.to_json(F.struct(*cols)), 256)))
         seen = _seen_keys(spark, out, key, batch_id)
         if seen is not None:
             copies = copies.join(seen, key, "left")
         else:
             copies = copies.withColumn("_seen_fp", F.lit(None).cast("string"))
         # The first row of a new key: the smallest fingerprint among its distinct rows.
-        firsts = (copies.filter(F.col("_seen_fp").isNull())
-                  .groupBy(*key).agg(F.min("_fp").alias("_first_fp")))
-        judged = copies.join(firsts, key, "left").persist()
-        is_first = F.col("_seen_fp").isNull() & (F.col("_fp") == F.col("_first_fp"))
-        clean, bad = integrity.quarantine(db.replace(**{table: judged.filter(is_first).select(*cols)}), table)
+        new = reduce(and_, [F.col(c).isNotNull() for c in key]) & F.col("_seen_fp").isNull()
+        copies = copies.withColumn("_first_fp", F.min(F.when(new, F.col("_fp"))).over(Window.partitionBy(*key)))
+        is_first = F.coalesce(new & (F.col("_fp") == F.col("_first_fp")), F.lit(False))
         again = F.when(F.coalesce(F.col("_seen_fp"), F.col("_first_fp")) == F.col("_fp"), F.lit("duplicate_row")) \
             .otherwise(F.lit("primary_key"))
-        extra = judged.select(*key, F.when(is_first, F.col("_n") - 1).otherwise(F.col("_n")).alias("_k"),
-                              F.when(is_first, F.lit("duplicate_row")).otherwise(again).alias("reason"))
+        copies = (copies.withColumns({"_is_first": is_first, "_again": again, "_pk": F.lit(False)})
+                  .drop("_seen_fp", "_first_fp"))
+        judged = materialize(integrity.first_failures(db, table, copies, batch))
+        firsts = judged.filter("_is_first")
+        extra = judged.select(*key, F.when(F.col("_is_first"), F.col("_n") - 1).otherwise(F.col("_n")).alias("_k"),
+                              F.col("_again").alias("reason"))
         repeats = (extra.filter(F.col("_k") > 0)
                    .select(*key, "reason", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i")).drop("_i"))
-        quarantined = bad.select("row.*", "reason").select(*key, "reason").unionByName(repeats)
-        clean.write.mode("overwrite").parquet(f"{out}/clean/batch={batch_id}")
-        quarantined.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        (judged.filter(is_first).select(*key, "_fp").write.mode("overwrite")
-         .parquet(f"{out}/_seen/batch={batch_id}"))
-        judged.unpersist()
+        bad = firsts.filter(F.col("_first").isNotNull()).select(*key, F.col("_first.rule").alias("reason"))
+        firsts.filter(F.col("_first").isNull()).select(*cols).write.mode("overwrite").parquet(f"{out}/clean/batch={batch_id}")
+        bad.unionByName(repeats).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        firsts.select(*key, "_fp").write.mode("overwrite").parquet(f"{out}/_seen/batch={batch_id}")
         batch.unpersist()
 
     return _run(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink), available_now)
