@@ -1,5 +1,6 @@
 """Large tables: tasks hold a bounded share of the rows, and whole rows are shuffled once."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -29,6 +30,20 @@ def test_stop_demand_spreads_the_calls_over_more_tasks(spark, monkeypatch, seman
     assert split.rdd.getNumPartitions() == 48
 
 
+def test_transport_cube_spreads_the_trips_over_more_tasks(spark, monkeypatch):
+    db = make_db(
+        spark, route=[{"route_id": f"R{i}", "route_name": f"Line {i}"} for i in range(5)], vehicle=[{"vehicle_id": "V1", "capacity": 50}],
+        trip=[{"trip_id": f"T{i}", "route_id": f"R{i % 5}", "vehicle_id": "V1", "trip_date": date(2024, 1 + i % 2, 1 + i % 9),
+               "start_time": 3600 * (7 + i % 4)} for i in range(60)],
+        delay_log=[{"delay_id": i, "trip_id": f"T{i}", "delay_minutes": i} for i in range(0, 60, 3)])
+    fact = olap.fact_transport(db)
+    whole = sorted(map(str, olap.transport_cube(fact).collect()))
+    monkeypatch.setattr(olap, "TRIPS_PER_TASK", 5)
+    split = olap.transport_cube(fact)
+    assert sorted(map(str, split.collect())) == whole
+    assert re.search(r"rangepartitioning\(.*, 12\)", split._jdf.queryExecution().toString())
+
+
 def test_quarantine_shuffles_whole_rows_once(spark, monkeypatch):
     judged = []
     monkeypatch.setattr(integrity, "materialize", lambda df: judged.append(df) or df)

@@ -48,6 +48,7 @@ OVER_CAPACITY_PCT = 100
 CHRONIC_DELAY_MIN = 10
 
 CALLS_PER_TASK = 50_000  # stop calls that one task of the stop-demand cube expands into grouping sets
+TRIPS_PER_TASK = 10_000  # trips whose cells one task of the transport cube expands into grouping sets
 
 
 def _check_semantics(semantics: str) -> None:
@@ -77,6 +78,11 @@ def round_half_up_ratio(numerator: Column, denominator: Column, places: int, pre
     return F.when(d != 0, value)
 
 
+def _parts(rows: DataFrame, per_task: int) -> int:
+    """How many tasks share the rows, so that a task's memory doesn't grow with them."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // per_task))
+
+
 # --------------------------------------------------------------------------- fact
 
 def _trip_frame(db: Tables) -> DataFrame:
@@ -193,8 +199,14 @@ def _rolled(cells: DataFrame, dims: tuple[str, ...], kind: str):
 
 
 def transport_cube(fact: DataFrame) -> DataFrame:
-    """CUBE of the fact over seven dimensions (128 grouping sets)."""
-    r = _rolled(_grain_cells(fact, FACT_DIMENSIONS), FACT_DIMENSIONS, "cube")
+    """CUBE of the fact over seven dimensions (128 grouping sets).
+
+    The cells are dealt in ranges, so that a task's memory doesn't grow with
+    their number and most of a route's subtotals are complete within a task.
+    """
+    parts = _parts(fact, TRIPS_PER_TASK)
+    cells = _grain_cells(fact, FACT_DIMENSIONS).repartitionByRange(parts, *FACT_DIMENSIONS)
+    r = _rolled(cells, FACT_DIMENSIONS, "cube")
     return r.select(
         F.col("grouping_id").cast("long").alias("grouping_id"), *FACT_DIMENSIONS,
         F.col("n").cast("long").alias("total_trips"),
@@ -346,11 +358,6 @@ def _expanded(rows: DataFrame, cols: list[str], sets: list[list[str]], bits: str
             .withColumns({c: F.when(~rolled_up[c], F.col(c)) for c in cols}))
 
 
-def _parts(db: Tables) -> int:
-    """How many tasks share the stop calls, so that a task's memory doesn't grow with them."""
-    return max(db.spark.sparkContext.defaultParallelism, -(-db.stop_time.count() // CALLS_PER_TASK))
-
-
 def _demand_calls(db: Tables, semantics: str, parts: int) -> DataFrame:
     """Stop calls paired with stops rows, with per-(stop row, call) measures.
 
@@ -423,7 +430,7 @@ def stop_demand(db: Tables, semantics: str = REFERENCE, present: tuple[str, ...]
     every wanted grouping set has; only those sets are computed.
     """
     _check_semantics(semantics)
-    parts = _parts(db)
+    parts = _parts(db.stop_time, CALLS_PER_TASK)
     # All of a trip's calls are in one part, and ``part`` among the keys keeps the groupings up to step 2 inside it.
     calls = (_demand_calls(db, semantics, parts).withColumn("part", F.pmod(F.hash("trip_id"), F.lit(parts)))
              .repartitionById(parts, F.col("part")))
@@ -464,7 +471,7 @@ def stop_demand_approx(db: Tables, lg_config_k: int = 12) -> DataFrame:
     loads stay exact. With ``lg_config_k = 12`` the relative standard error is
     about 1.6%; small counts are held as exact coupon lists.
     """
-    calls = _demand_calls(db, REFERENCE, _parts(db))
+    calls = _demand_calls(db, REFERENCE, _parts(db.stop_time, CALLS_PER_TASK))
     dims = list(DEMAND_DIMENSIONS)
     cells = (calls.groupBy(*dims)
              .agg(F.hll_sketch_agg("trip_id", lg_config_k).alias("sketch"),
